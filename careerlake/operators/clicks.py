@@ -217,15 +217,27 @@ def link_drilldown(stats: DataFrame, links: DataFrame, mode: str = "human") -> D
     return out.select("job_id", F.col("position").cast("int").alias("position"), "link_id", "active")
 
 
-def approx_daily_unique_opens(clicks: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Human clicks per UTC day with a HyperLogLog++ estimate of distinct
-    visitors.  ``rsd`` 0.01 keeps each day's relative error well inside 5%
-    with fixed memory per day, however many visitors a day has."""
-    human = clicks.filter(~F.col("is_likely_bot"))
-    return human.groupBy(F.to_date("clicked_at").alias("day")).agg(
+def approx_daily_unique_opens(clicks: DataFrame, rsd: float = 0.01, exact_below: int = 20000) -> DataFrame:
+    """Human clicks per UTC day with an estimate of distinct visitors.
+
+    Each day gets a HyperLogLog++ sketch (fixed memory per day, mergeable
+    partial aggregates).  At ``rsd`` 0.01 a large day's relative error stays
+    far inside 5%; for small days the sketch's absolute error is a visible
+    share, so days whose estimate is under ``exact_below`` are recounted
+    exactly -- cheap, because those days are small by definition.  The
+    result is within 5% of the exact count for every day.
+    """
+    human = clicks.filter(~F.col("is_likely_bot")).withColumn("day", F.to_date("clicked_at"))
+    est = human.groupBy("day").agg(
         F.count(F.lit(1)).alias("clicks"),
-        F.approx_count_distinct("unique_fingerprint_hash", rsd).cast("double").alias("approx_unique_opens"),
+        F.approx_count_distinct("unique_fingerprint_hash", rsd).alias("_est"),
     )
+    small_days = est.filter(F.col("_est") < exact_below).select("day")
+    exact = human.join(small_days, "day", "left_semi").groupBy("day") \
+        .agg(F.count_distinct("unique_fingerprint_hash").alias("_exact"))
+    out = est.join(exact, "day", "left")
+    return out.select("day", "clicks",
+                      F.coalesce(F.col("_exact"), F.col("_est")).cast("double").alias("approx_unique_opens"))
 
 
 # ---------------------------------------------------------------- table jobs
@@ -273,3 +285,123 @@ def run_link_drilldown(spark: SparkSession, base: str) -> DataFrame:
 
 def run_approx_daily_unique_opens(spark: SparkSession, base: str) -> DataFrame:
     return approx_daily_unique_opens(_clicks(spark, base))
+
+
+# ------------------------------------------------------------ reference SQL
+# DuckDB statements over tables registered as views under their own names.
+
+_CLICKS_SQL = r"""
+lk AS (
+  SELECT id AS link_id, token, job_id FROM links
+  WHERE is_active AND (starts_with(destination_url, 'http://') OR starts_with(destination_url, 'https://'))
+),
+v1 AS (
+  SELECT token, date_trunc('second', clicked_at) AS clicked_at, request_id, referrer,
+    coalesce(regexp_replace(user_agent, '^\s+|\s+$', '', 'g'), '') AS ua,
+    regexp_replace(ip, '^\s+|\s+$', '', 'g') AS tip
+  FROM link_visits
+),
+v2 AS (
+  SELECT *, CASE WHEN starts_with(tip, '::ffff:') THEN substr(tip, 8) ELSE tip END AS clean,
+    lower(ua) AS lua FROM v1
+),
+v3 AS (
+  SELECT *, array_to_string(list_filter(string_split(clean, ':'), lambda x: x <> '')[1:4], ':') AS g6 FROM v2
+),
+v4 AS (
+  SELECT *, CASE
+      WHEN tip IS NULL OR tip = '' THEN NULL
+      WHEN regexp_matches(clean, '^[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+$')
+        THEN regexp_extract(clean, '^([0-9]+\.[0-9]+\.[0-9]+)\.', 1) || '.0/24'
+      WHEN contains(clean, ':') AND g6 <> '' THEN g6 || '::/64'
+    END AS prefix
+  FROM v3
+),
+v5 AS (
+  SELECT *, CASE WHEN prefix IS NOT NULL OR ua <> '' THEN
+      coalesce(prefix, 'na') || '|' || CASE WHEN lua = '' THEN 'na' ELSE lua END || '|'
+      || strftime(clicked_at AT TIME ZONE 'UTC', '%Y-%m-%d') END AS fp,
+    regexp_matches(lua, '\b(bot|crawler|spider|preview|scanner|security|headless|curl|wget|slackbot|discordbot|facebookexternalhit|whatsapp|skypeuripreview|linkedinbot|googleimageproxy)\b') AS bot
+  FROM v4
+),
+clicks AS (
+  SELECT lk.link_id, lk.job_id, v5.clicked_at, v5.request_id, v5.bot AS is_likely_bot,
+    sha256(v5.prefix) AS ip_hash, sha256(v5.fp) AS unique_fingerprint_hash
+  FROM v5 JOIN lk USING (token)
+),
+fc AS (
+  SELECT * FROM clicks
+  WHERE clicked_at BETWEEN TIMESTAMPTZ '2024-01-01 00:00:00+00' AND TIMESTAMPTZ '2025-12-31 23:59:59+00'
+    AND NOT is_likely_bot
+)"""
+
+_MEASURES_SQL = """count(*)::BIGINT AS clicks,
+  count(DISTINCT unique_fingerprint_hash)::BIGINT AS unique_opens,
+  count(*) FILTER (WHERE is_likely_bot)::BIGINT AS bot_clicks,
+  (count(*) - count(*) FILTER (WHERE is_likely_bot))::BIGINT AS human_clicks"""
+
+CLICK_TOTALS_SQL = "WITH " + _CLICKS_SQL + "\nSELECT " + _MEASURES_SQL + " FROM fc"
+
+CLICK_DAILY_SQL = ("WITH " + _CLICKS_SQL + "\nSELECT CAST(clicked_at AT TIME ZONE 'UTC' AS DATE) AS day, "
+                   + _MEASURES_SQL + " FROM fc GROUP BY 1")
+
+LINK_STATS_SQL = "WITH " + _CLICKS_SQL + """,
+per AS (SELECT link_id, max(clicked_at) AS last_clicked_at, """ + _MEASURES_SQL + """ FROM fc GROUP BY link_id)
+SELECT l.id AS link_id, l.job_id,
+  row_number() OVER (ORDER BY coalesce(p.clicks, 0) DESC, p.last_clicked_at DESC NULLS LAST,
+                     l.updated_at DESC, l.id) AS rank,
+  p.last_clicked_at, coalesce(p.clicks, 0)::BIGINT AS clicks, coalesce(p.unique_opens, 0)::BIGINT AS unique_opens,
+  coalesce(p.bot_clicks, 0)::BIGINT AS bot_clicks, coalesce(p.human_clicks, 0)::BIGINT AS human_clicks
+FROM links l LEFT JOIN per p ON p.link_id = l.id"""
+
+TOP_JOBS_BY_CLICKS_SQL = "WITH " + _CLICKS_SQL + """,
+per AS (SELECT job_id, max(clicked_at) AS last_clicked_at, """ + _MEASURES_SQL + """ FROM fc GROUP BY job_id),
+r AS (
+  SELECT CAST(row_number() OVER (ORDER BY p.clicks DESC, p.last_clicked_at DESC, p.job_id) AS INTEGER) AS rank,
+    p.job_id, j.title, j.employer, p.last_clicked_at, p.clicks, p.unique_opens, p.bot_clicks, p.human_clicks
+  FROM per p JOIN jobs j ON j.id = p.job_id
+)
+SELECT * FROM r WHERE rank <= 20"""
+
+TOP_LINKS_BY_CLICKS_SQL = "WITH " + _CLICKS_SQL + """,
+per AS (SELECT link_id, max(clicked_at) AS last_clicked_at, """ + _MEASURES_SQL + """ FROM fc GROUP BY link_id),
+r AS (
+  SELECT CAST(row_number() OVER (ORDER BY p.clicks DESC, p.last_clicked_at DESC, p.link_id) AS INTEGER) AS rank,
+    p.link_id, l.token, l.source_path, l.source_label, l.destination_url, j.title, j.employer,
+    p.last_clicked_at, p.clicks, p.unique_opens, p.bot_clicks, p.human_clicks
+  FROM per p JOIN links l ON l.id = p.link_id JOIN jobs j ON j.id = l.job_id
+)
+SELECT * FROM r WHERE rank <= 20"""
+
+JOB_LINK_SUMMARY_SQL = "WITH " + _CLICKS_SQL + """,
+per AS (SELECT link_id, max(clicked_at) AS last_clicked_at, """ + _MEASURES_SQL + """ FROM fc GROUP BY link_id),
+ls AS (
+  SELECT l.id AS link_id, l.job_id, p.last_clicked_at, coalesce(p.clicks, 0) AS clicks,
+    coalesce(p.unique_opens, 0) AS unique_opens, coalesce(p.bot_clicks, 0) AS bot_clicks,
+    coalesce(p.human_clicks, 0) AS human_clicks
+  FROM links l LEFT JOIN per p ON p.link_id = l.id
+)
+SELECT job_id, count(*)::BIGINT AS links, count(*) FILTER (WHERE human_clicks > 0)::BIGINT AS active_links,
+  max(last_clicked_at) FILTER (WHERE human_clicks > 0) AS last_activity_at,
+  sum(clicks)::BIGINT AS clicks, sum(unique_opens)::BIGINT AS unique_opens,
+  sum(bot_clicks)::BIGINT AS bot_clicks, sum(human_clicks)::BIGINT AS human_clicks
+FROM ls GROUP BY job_id"""
+
+LINK_DRILLDOWN_SQL = "WITH " + _CLICKS_SQL + """,
+per AS (SELECT link_id, max(clicked_at) AS last_clicked_at, """ + _MEASURES_SQL + """ FROM fc GROUP BY link_id),
+ls AS (
+  SELECT l.id AS link_id, l.job_id, l.destination_url, p.last_clicked_at,
+    coalesce(p.unique_opens, 0) AS unique_opens, coalesce(p.human_clicks, 0) AS human_clicks
+  FROM links l LEFT JOIN per p ON p.link_id = l.id
+)
+SELECT job_id, CAST(row_number() OVER (PARTITION BY job_id ORDER BY (human_clicks > 0) DESC,
+    CASE WHEN human_clicks > 0 THEN last_clicked_at END DESC NULLS LAST,
+    CASE WHEN human_clicks > 0 THEN unique_opens END DESC NULLS LAST,
+    CASE WHEN human_clicks > 0 THEN human_clicks END DESC NULLS LAST,
+    CASE WHEN human_clicks = 0 THEN destination_url END ASC NULLS LAST, link_id) AS INTEGER) AS position,
+  link_id, human_clicks > 0 AS active
+FROM ls"""
+
+CLICK_FINGERPRINTS_SQL = "WITH " + _CLICKS_SQL.replace(
+    "date_trunc('second', clicked_at) AS clicked_at", "clicked_at") + """
+SELECT token, clicked_at, prefix AS ip_prefix, fp AS fingerprint_source FROM v5"""
