@@ -63,3 +63,34 @@ def top_k_per_group(df: DataFrame, by: list[str], order: list[Column], k: int,
     """
     w = Window.partitionBy(*by).orderBy(*order)
     return df.withColumn(name, F.row_number().over(w)).filter(F.col(name) <= k)
+
+
+def running_max_before(df: DataFrame, by: list[str], order_col: str, value: Column, name: str,
+                       chunk_width: int, strict_range: bool = False) -> DataFrame:
+    """For every row, the maximum of ``value`` over the earlier rows of its
+    ``by`` group (ordered by the numeric ``order_col``); null when none.
+
+    ``strict_range`` excludes rows with an equal ``order_col`` (a range
+    frame); otherwise earlier means an earlier row in a unique order.
+
+    A plain window would run a hot group in one task.  Here the order axis is
+    cut into chunks of ``chunk_width``: each chunk's maximum is an ordinary
+    (partially aggregated) group-by, a short window over chunk maxima gives
+    every chunk the maximum of all earlier chunks, and the running maximum
+    inside a chunk is a window partitioned by (group, chunk).
+    """
+    chunked = df.withColumn("_chunk", F.floor(F.col(order_col) / F.lit(chunk_width)))
+    keys = list(by) + ["_chunk"]
+    per_chunk = chunked.groupBy(*keys).agg(F.max(value).alias("_cmax"))
+    prefix = per_chunk.withColumn("_pmax", F.max("_cmax").over(
+        Window.partitionBy(*by).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)))
+    inner = Window.partitionBy(*keys).orderBy(F.col(order_col))
+    inner = inner.rangeBetween(Window.unboundedPreceding, -1) if strict_range else \
+        inner.rowsBetween(Window.unboundedPreceding, -1)
+    within = chunked.withColumn("_wmax", F.max(value).over(inner))
+    joined = within.join(prefix.select(*keys, "_pmax"),
+                         [within[k].eqNullSafe(prefix[k]) for k in keys]).select(within["*"], prefix["_pmax"])
+    best = F.when(F.col("_pmax").isNull(), F.col("_wmax")) \
+        .when(F.col("_wmax").isNull(), F.col("_pmax")) \
+        .otherwise(F.greatest(F.col("_pmax"), F.col("_wmax")))
+    return joined.withColumn(name, best).drop("_chunk", "_wmax", "_pmax")
