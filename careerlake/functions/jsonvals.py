@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .numbers import FALSE_WORDS, NUMERIC_RE, TRUE_WORDS
-from .text import blank_to_null, col_of, trim_ws
+from .text import WS, blank_to_null, col_of, sql_str, trim_ws
 
 NUMERIC_TYPES = "^(TINYINT|SMALLINT|INT|BIGINT|DECIMAL|FLOAT|DOUBLE)"
 INTEGER_TYPES = "^(TINYINT|SMALLINT|INT|BIGINT)$"
@@ -37,9 +37,14 @@ def typed(x) -> Column:
     return F.struct(F.schema_of_variant(x).alias("t"), F.try_variant_get(x, "$", "string").alias("r"))
 
 
+def _typed_sql(v: str, path: str) -> Column:
+    f = f"try_variant_get(`{v}`, {sql_str(path)}, 'variant')"
+    return F.expr(f"named_struct('t', schema_of_variant({f}), 'r', try_variant_get({f}, '$', 'string'))")
+
+
 def extract(df: DataFrame, v: str, fields: dict[str, str], keep: list[str]) -> DataFrame:
     """Project ``keep`` columns plus one typed struct per named path."""
-    return df.select(*keep, *[typed(field(v, path)).alias(name) for name, path in fields.items()])
+    return df.select(*keep, *[_typed_sql(v, path).alias(name) for name, path in fields.items()])
 
 
 def array(x) -> Column:
@@ -47,13 +52,41 @@ def array(x) -> Column:
     return F.try_variant_get(col_of(x), "$", "array<variant>")
 
 
+# Conversions are written as SQL text over a named struct column so each
+# column costs one expression parse instead of many client calls.
+
+def _sql(template: str, c) -> Column | None:
+    if isinstance(c, str):
+        return F.expr(template.format(c=f"`{c}`"))
+    return None
+
+
+_TRIM = "regexp_replace({x}, " + sql_str(f"^{WS}+|{WS}+\\z") + ", '')"
+_NUMERIC = sql_str(NUMERIC_TYPES)
+_NUMBER_TEXT = sql_str(NUMERIC_RE)
+_TEXT_SQL = ("CASE WHEN {c}.t = 'STRING' THEN nullif(" + _TRIM.format(x="{c}.r") + ", '') "
+             "WHEN {c}.t RLIKE " + _NUMERIC + " OR {c}.t = 'BOOLEAN' THEN {c}.r END")
+_NUMBER_SQL = ("CASE WHEN {c}.t RLIKE " + _NUMERIC + " THEN CAST({c}.r AS DOUBLE) "
+               "WHEN {c}.t = 'STRING' AND " + _TRIM.format(x="{c}.r") + " RLIKE " + _NUMBER_TEXT +
+               " THEN try_cast(" + _TRIM.format(x="{c}.r") + " AS DOUBLE) END")
+_BOOL_WORDS = ("CASE WHEN lower(" + _TRIM.format(x="{c}.r") + ") IN ('1', 'true', 'yes', 'y', 'on') THEN true "
+               "WHEN lower(" + _TRIM.format(x="{c}.r") + ") IN ('0', 'false', 'no', 'n', 'off') THEN false END")
+_BOOL_SQL = ("CASE WHEN {c}.t = 'BOOLEAN' THEN lower({c}.r) = 'true' "
+             "WHEN {c}.t RLIKE " + _NUMERIC + " THEN CAST({c}.r AS DOUBLE) <> 0 "
+             "WHEN {c}.t = 'STRING' THEN " + _BOOL_WORDS + " END")
+
+
 def is_string(c) -> Column:
-    return col_of(c)["t"] == "STRING"
+    fast = _sql("{c}.t = 'STRING'", c)
+    return fast if fast is not None else (col_of(c)["t"] == "STRING")
 
 
 def text(c) -> Column:
     """String (trimmed, blank -> null) or number/boolean as text; objects,
     arrays and nulls give null."""
+    fast = _sql(_TEXT_SQL, c)
+    if fast is not None:
+        return fast
     c = col_of(c)
     return (F.when(c["t"] == "STRING", blank_to_null(c["r"]))
             .when(c["t"].rlike(NUMERIC_TYPES) | (c["t"] == "BOOLEAN"), c["r"]))
@@ -61,12 +94,18 @@ def text(c) -> Column:
 
 def raw_string(c) -> Column:
     """The string exactly as given; non-strings give null."""
+    fast = _sql("CASE WHEN {c}.t = 'STRING' THEN {c}.r END", c)
+    if fast is not None:
+        return fast
     c = col_of(c)
     return F.when(c["t"] == "STRING", c["r"])
 
 
 def number(c) -> Column:
     """Finite JSON number or numeric text, else null."""
+    fast = _sql(_NUMBER_SQL, c)
+    if fast is not None:
+        return fast
     c = col_of(c)
     s = trim_ws(c["r"])
     return (F.when(c["t"].rlike(NUMERIC_TYPES), c["r"].cast("double"))
@@ -74,11 +113,15 @@ def number(c) -> Column:
 
 
 def is_integer(c) -> Column:
-    return col_of(c)["t"].rlike(INTEGER_TYPES)
+    fast = _sql("{c}.t RLIKE " + sql_str(INTEGER_TYPES), c)
+    return fast if fast is not None else col_of(c)["t"].rlike(INTEGER_TYPES)
 
 
 def boolean(c) -> Column:
     """Booleans as is; numbers true unless 0; yes/no-style text; else null."""
+    fast = _sql(_BOOL_SQL, c)
+    if fast is not None:
+        return fast
     c = col_of(c)
     low = F.lower(trim_ws(c["r"]))
     return (F.when(c["t"] == "BOOLEAN", low == "true")
