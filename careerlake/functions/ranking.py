@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import checkpoint_dir
+
 
 def global_row_number(df: DataFrame, order: list[Column], name: str = "rank",
                       partitions: int | None = None) -> DataFrame:
@@ -19,6 +21,11 @@ def global_row_number(df: DataFrame, order: list[Column], name: str = "rank",
 
     ``order`` must be a total order (end it with a unique key) so the result
     is deterministic and survives task retries.
+
+    The range-partitioned, locally numbered rows are checkpointed into the
+    session's checkpoint folder: the partition counts and the numbering must
+    come from the same partitioning, and range bounds are sampled afresh
+    whenever a plan recomputes them.
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -27,6 +34,8 @@ def global_row_number(df: DataFrame, order: list[Column], name: str = "rank",
         .withColumn("_mid", F.monotonically_increasing_id())
     # monotonically_increasing_id packs the partition id in the upper bits.
     tagged = tagged.withColumn("_local", F.col("_mid") - F.shiftleft(F.col("_pid").cast("long"), 33))
+    checkpoint_dir(spark)
+    tagged = tagged.checkpoint(eager=True)
     counts = tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     # One row per partition: a bounded, broadcast-safe table.
     offsets = counts.withColumn(
