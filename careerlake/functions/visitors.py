@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from .text import col_of, trim_ws, words_regex
+from .text import WS, col_of, sql_str, trim_ws, words_regex
 
 # User-agent words that mark automated clients (matched as whole words).
 BOT_WORDS = [
@@ -88,3 +88,29 @@ def url_host(url) -> Column:
         .otherwise(F.concat(host, F.lit(":"), port_norm))
     ok = u.rlike(pattern) & (host != "") & ~host.rlike("\\s")
     return F.when(ok, full)
+
+
+# The same rules as SQL text over a named column, for plans built many times
+# (one expression parse instead of a call per operator).
+_WS_TRIM = "regexp_replace({c}, " + sql_str(f"^{WS}+|{WS}+\\z") + ", '')"
+USER_AGENT_SQL = "coalesce(" + _WS_TRIM + ", '')"
+BOT_SQL = "{c} RLIKE " + sql_str(BOT_RE)
+DEVICE_SQL = ("CASE WHEN {c} RLIKE 'tablet|ipad' THEN 'tablet' WHEN {c} RLIKE 'mobile|iphone|android' THEN 'mobile' "
+              "WHEN {c} RLIKE 'windows|macintosh|linux|x11|cros' THEN 'desktop' ELSE 'unknown' END")
+FAMILY_SQL = ("CASE WHEN " + BOT_SQL + " THEN 'bot' WHEN contains({c}, 'edg/') THEN 'edge' "
+              "WHEN contains({c}, 'opr/') OR contains({c}, 'opera') THEN 'opera' "
+              "WHEN contains({c}, 'chrome/') THEN 'chrome' WHEN contains({c}, 'firefox/') THEN 'firefox' "
+              "WHEN contains({c}, 'safari/') THEN 'safari' ELSE 'unknown' END")
+OS_SQL = ("CASE WHEN contains({c}, 'windows') THEN 'windows' WHEN contains({c}, 'android') THEN 'android' "
+          "WHEN contains({c}, 'iphone') OR contains({c}, 'ipad') OR contains({c}, 'ios') THEN 'ios' "
+          "WHEN contains({c}, 'mac os') OR contains({c}, 'macintosh') THEN 'macos' "
+          "WHEN contains({c}, 'linux') THEN 'linux' ELSE 'unknown' END")
+# Over ``_clean``: the trimmed address without an IPv4-mapped prefix.
+CLEAN_IP_SQL = "CASE WHEN startswith({c}, '::ffff:') THEN substr({c}, 8) ELSE {c} END"
+_V6 = "array_join(slice(filter(split(_clean, ':'), g -> g != ''), 1, 4), ':')"
+IP_PREFIX_SQL = ("CASE WHEN _clean IS NULL OR _tip = '' THEN NULL "
+                 "WHEN _clean RLIKE " + sql_str("^[0-9]+[.][0-9]+[.][0-9]+[.][0-9]+\\z") + " "
+                 "THEN concat(regexp_extract(_clean, '^([0-9]+[.][0-9]+[.][0-9]+)[.]', 1), '.0/24') "
+                 "WHEN contains(_clean, ':') AND " + _V6 + " != '' THEN concat(" + _V6 + ", '::/64') END")
+FINGERPRINT_SQL = ("CASE WHEN _prefix IS NOT NULL OR _ua != '' THEN concat_ws('|', coalesce(_prefix, 'na'), "
+                   "CASE WHEN _lua = '' THEN 'na' ELSE _lua END, date_format(clicked_at, 'yyyy-MM-dd')) END")

@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions import visitors as V
+from ..functions.text import trim_ws
 from ..functions.ranking import global_row_number, group_row_number
 from ..session import load
 
@@ -49,32 +50,29 @@ def click_fingerprints(visits: DataFrame) -> DataFrame:
 
 
 def _enriched(visits: DataFrame, links: DataFrame) -> DataFrame:
-    """Click records with link and job ids (internal, wider form)."""
+    """Click records with link and job ids (internal, wider form).
+
+    The per-visit classification is written as SQL expressions over named
+    columns (see :mod:`careerlake.functions.visitors`), one parse per column.
+    """
     active = links.filter(
         F.col("is_active")
         & (F.col("destination_url").startswith("http://") | F.col("destination_url").startswith("https://"))
     ).select(F.col("id").alias("link_id"), "token", "job_id")
-    ua = V.user_agent("user_agent")
-    lua = F.lower(ua)
-    prefix = V.ip_prefix("ip")
-    clicked = F.date_trunc("second", F.col("clicked_at"))
-    day = F.date_format(clicked, "yyyy-MM-dd")
-    fp_source = F.when(
-        prefix.isNotNull() | (ua != ""),
-        F.concat_ws("|", F.coalesce(prefix, F.lit("na")),
-                    F.when(lua == "", F.lit("na")).otherwise(lua), day))
     v = visits.select(
-        "token", clicked.alias("clicked_at"), "request_id",
-        ua.alias("_ua"), prefix.alias("_prefix"), fp_source.alias("_fp"), "referrer")
+        "token", F.date_trunc("second", F.col("clicked_at")).alias("clicked_at"), "request_id", "referrer",
+        F.expr(V.USER_AGENT_SQL.format(c="user_agent")).alias("_ua"),
+        trim_ws(F.col("ip")).alias("_tip"))
+    v = v.withColumn("_clean", F.expr(V.CLEAN_IP_SQL.format(c="_tip"))) \
+        .withColumn("_prefix", F.expr(V.IP_PREFIX_SQL)).drop("_tip", "_clean")
+    v = v.withColumn("_lua", F.lower("_ua")).withColumn("_fp", F.expr(V.FINGERPRINT_SQL))
     joined = v.join(active, "token")
-    lua = F.lower(F.col("_ua"))
-    bot = V.is_bot(F.col("_ua"))
     return joined.select(
         "link_id", "job_id", "token", "clicked_at", "request_id",
-        bot.alias("is_likely_bot"),
-        V.device_type(lua).alias("device_type"),
-        V.ua_family(lua, bot).alias("ua_family"),
-        V.os_family(lua).alias("os_family"),
+        F.expr(V.BOT_SQL.format(c="_lua")).alias("is_likely_bot"),
+        F.expr(V.DEVICE_SQL.format(c="_lua")).alias("device_type"),
+        F.expr(V.FAMILY_SQL.format(c="_lua")).alias("ua_family"),
+        F.expr(V.OS_SQL.format(c="_lua")).alias("os_family"),
         V.url_host("referrer").alias("referrer_host"),
         F.sha2(F.col("_prefix"), 256).alias("ip_hash"),
         F.sha2(F.col("_fp"), 256).alias("unique_fingerprint_hash"),
