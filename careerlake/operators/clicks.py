@@ -403,3 +403,28 @@ FROM ls"""
 CLICK_FINGERPRINTS_SQL = "WITH " + _CLICKS_SQL.replace(
     "date_trunc('second', clicked_at) AS clicked_at", "clicked_at") + """
 SELECT token, clicked_at, prefix AS ip_prefix, fp AS fingerprint_source FROM v5"""
+
+
+# ------------------------------------------------------------ breakdowns
+
+BREAKDOWN_DIMENSIONS = ["device_type", "ua_family", "os_family", "referrer_host"]
+
+
+def click_breakdown(clicks: DataFrame) -> DataFrame:
+    """Clicks and distinct visitors per value of each visitor dimension
+    (device, browser family, OS, referrer host; null host as ``(direct)``).
+
+    Every click is exploded into one row per dimension and aggregated once,
+    so all four breakdowns share a single shuffle.
+    """
+    pairs = F.array(*[F.struct(F.lit(d).alias("dimension"),
+                               (F.coalesce(F.col(d), F.lit("(direct)")) if d == "referrer_host" else F.col(d))
+                               .alias("value")) for d in BREAKDOWN_DIMENSIONS])
+    e = clicks.select(F.explode(pairs).alias("p"), "unique_fingerprint_hash", "is_likely_bot") \
+        .select("p.dimension", "p.value", "unique_fingerprint_hash", "is_likely_bot")
+    out = e.groupBy("dimension", "value").agg(*measures())
+    return with_human(out).select("dimension", "value", *MEASURE_COLUMNS)
+
+
+def run_click_breakdown(spark: SparkSession, base: str) -> DataFrame:
+    return click_breakdown(filter_clicks(_clicks(spark, base)))

@@ -82,3 +82,13 @@ def test_visitor_rules(spark):
     blank = [r for r in out if r["referrer_host"] in (None, "com.example.app")]
     assert all(r["unique_fingerprint_hash"] is None for r in blank)
     assert out[-1]["device_type"] == "tablet" and out[-1]["referrer_host"] == "x.example"
+
+
+def test_click_breakdown_sums(spark, sf001):
+    from pyspark.sql import functions as F
+
+    out = C.run_click_breakdown(spark, sf001)
+    totals = C.run_click_totals(spark, sf001).collect()[0]
+    per_dim = out.groupBy("dimension").agg(F.sum("clicks").alias("c")).collect()
+    assert len(per_dim) == 4 and all(r["c"] == totals["clicks"] for r in per_dim)
+    assert out.filter(F.col("value").isNull()).count() == 0
