@@ -201,7 +201,7 @@ def run_recent_chat_records(spark: SparkSession, base: str) -> DataFrame:
     return recent_chat_records(_ct(spark, base), _cm(spark, base))
 
 
-# ------------------------------------------------------------ reference SQL
+# ---------------------------------------------------------------- check SQL
 # DuckDB statements over tables registered as views under their own names.
 
 LINK_CHAT_HISTORY_SQL = """

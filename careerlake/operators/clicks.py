@@ -285,7 +285,7 @@ def run_approx_daily_unique_opens(spark: SparkSession, base: str) -> DataFrame:
     return approx_daily_unique_opens(_clicks(spark, base))
 
 
-# ------------------------------------------------------------ reference SQL
+# ---------------------------------------------------------------- check SQL
 # DuckDB statements over tables registered as views under their own names.
 
 _CLICKS_SQL = r"""

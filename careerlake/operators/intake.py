@@ -123,11 +123,11 @@ def run_skip_known_urls(spark: SparkSession, base: str) -> DataFrame:
     return skip_known_urls(_union(spark, base), load(spark, base, "jobs"))
 
 
-# ------------------------------------------------------------ reference SQL
+# ---------------------------------------------------------------- check SQL
 # DuckDB statements over tables registered as views under their own names.
 
 def _union_sql() -> str:
-    """Postings of the aggregator and Adzuna readers (reference statements)
+    """Postings of the aggregator and Adzuna readers (their check statements)
     de-duplicated as in ``union_sources``, for the boards they cover."""
     from ..sources.postings import INGEST_ADZUNA_POSTINGS_SQL, INGEST_AGGREGATOR_POSTINGS_SQL
 

@@ -430,7 +430,7 @@ def run_upsert_messages(spark: SparkSession, base: str) -> DataFrame:
     return upsert_messages(first, batch)
 
 
-# ------------------------------------------------------------ reference SQL
+# ---------------------------------------------------------------- check SQL
 # DuckDB statements over tables registered as views under their own names.
 
 def _hdr(name: str) -> str:
