@@ -26,6 +26,16 @@ def parse(payload) -> Column:
     return F.try_parse_json(col_of(payload))
 
 
+def parse_once(payload) -> Column:
+    """:func:`parse` as a generator output.
+
+    Filters and projections on fields of the variant cannot be pushed below
+    a generator, so the optimizer cannot inline the parse into every field
+    expression: each payload is parsed exactly once.  Use in ``select``.
+    """
+    return F.explode(F.array(parse(payload)))
+
+
 def field(v, path: str) -> Column:
     """The variant at ``path`` (``$.a.b``, ``$['a-b']``, ``$[0]``)."""
     return F.try_variant_get(col_of(v), path, "variant")
