@@ -19,7 +19,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.ranking import running_max_before
 from ..operators import clicks as C
 from . import sinks
 
@@ -51,20 +50,23 @@ def start(spark: SparkSession, source_dir: str, links: DataFrame, checkpoint: st
             .trigger(availableNow=True).start())
 
 
-HOUR_MICROS = 3_600_000_000
+DAY_MICROS = 86_400_000_000
 
 
 def repair_days(visits: DataFrame, links: DataFrame, emitted: DataFrame, lateness_days: int = 2) -> DataFrame:
     """Days the stream may not have finalised correctly.
 
-    A visit can only have been dropped by the watermark when its event time
-    is more than ``lateness`` behind the latest event time of the visits
-    received before it; the days of such visits are recomputed, together
-    with days the stream never emitted (still open when it stopped).
+    The watermark never passes the arrival time of the visits seen so far
+    (plus the largest amount by which any click time runs ahead of its
+    arrival), so a visit can only have been dropped when it arrived more
+    than ``lateness`` (less a second for flooring) after it happened.  Those
+    visits' days are recomputed, with the days the stream never emitted.
+    The test is per row: no ordering or window over the log is needed.
     """
-    v = visits.select("clicked_at", F.unix_micros("received_at").alias("_r"))
-    seen = running_max_before(v, [], "_r", F.col("clicked_at"), "_prior_max", HOUR_MICROS, strict_range=True)
-    late = seen.filter(F.col("clicked_at") < F.col("_prior_max") - F.expr(f"INTERVAL {lateness_days} DAYS")) \
+    ahead = visits.agg(F.max(F.greatest(F.lit(0), F.unix_micros("clicked_at") - F.unix_micros("received_at")))
+                       .alias("_ahead")).first()["_ahead"] or 0
+    budget = lateness_days * DAY_MICROS - 1_000_000
+    late = visits.filter(F.unix_micros("received_at") + F.lit(ahead) - F.unix_micros("clicked_at") > budget) \
         .select(F.to_date("clicked_at").alias("day"))
     all_days = C.click_daily(C._enriched(visits, links)).select("day")
     missing = all_days.join(emitted.select("day"), "day", "left_anti")
