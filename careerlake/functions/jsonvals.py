@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .numbers import FALSE_WORDS, NUMERIC_RE, TRUE_WORDS
-from .text import WS, blank_to_null, col_of, sql_str, trim_ws
+from .text import WS_CHARS, blank_to_null, col_of, sql_str, trim_ws
 
 NUMERIC_TYPES = "^(TINYINT|SMALLINT|INT|BIGINT|DECIMAL|FLOAT|DOUBLE)"
 INTEGER_TYPES = "^(TINYINT|SMALLINT|INT|BIGINT)$"
@@ -71,7 +71,7 @@ def _sql(template: str, c) -> Column | None:
     return None
 
 
-_TRIM = "regexp_replace({x}, " + sql_str(f"^{WS}+|{WS}+\\z") + ", '')"
+_TRIM = "btrim({x}, " + sql_str(WS_CHARS) + ")"
 _NUMERIC = sql_str(NUMERIC_TYPES)
 _NUMBER_TEXT = sql_str(NUMERIC_RE)
 _TEXT_SQL = ("CASE WHEN {c}.t = 'STRING' THEN nullif(" + _TRIM.format(x="{c}.r") + ", '') "

@@ -23,9 +23,15 @@ def col_of(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# The same white space as individual characters, for character-set trims.
+WS_CHARS = "\t\n\x0b\x0c\r \u00a0\u1680" + "".join(chr(c) for c in range(0x2000, 0x200B)) + \
+    "\u2028\u2029\u202f\u205f\u3000\ufeff"
+
+
 def trim_ws(c) -> Column:
-    """Trim Unicode white space from both ends."""
-    return F.regexp_replace(col_of(c), f"^{WS}+|{WS}+\\z", "")
+    """Trim Unicode white space from both ends (a character-set trim, no
+    regular expression)."""
+    return F.btrim(col_of(c), F.lit(WS_CHARS))
 
 
 def collapse_ws(c) -> Column:

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from .text import WS, col_of, sql_str, trim_ws, words_regex
+from .text import WS_CHARS, col_of, sql_str, trim_ws, words_regex
 
 # User-agent words that mark automated clients (matched as whole words).
 BOT_WORDS = [
@@ -92,11 +92,22 @@ def url_host(url) -> Column:
 
 # The same rules as SQL text over a named column, for plans built many times
 # (one expression parse instead of a call per operator).
-_WS_TRIM = "regexp_replace({c}, " + sql_str(f"^{WS}+|{WS}+\\z") + ", '')"
+_WS_TRIM = "btrim({c}, " + sql_str(WS_CHARS) + ")"
 USER_AGENT_SQL = "coalesce(" + _WS_TRIM + ", '')"
-BOT_SQL = "{c} RLIKE " + sql_str(BOT_RE)
-DEVICE_SQL = ("CASE WHEN {c} RLIKE 'tablet|ipad' THEN 'tablet' WHEN {c} RLIKE 'mobile|iphone|android' THEN 'mobile' "
-              "WHEN {c} RLIKE 'windows|macintosh|linux|x11|cros' THEN 'desktop' ELSE 'unknown' END")
+# A whole-word bot word needs the word as a substring: test the cheap
+# substrings first and run the word-boundary pattern only on candidates.
+_BOT_CANDIDATE = "(" + " OR ".join(f"contains({{c}}, '{w}')" for w in BOT_WORDS
+                                   if not any(o != w and o in w for o in BOT_WORDS)) + ")"
+BOT_SQL = "(" + _BOT_CANDIDATE + " AND {c} RLIKE " + sql_str(BOT_RE) + ")"
+
+
+def _any(words):
+    return "(" + " OR ".join(f"contains({{c}}, '{w}')" for w in words) + ")"
+
+
+DEVICE_SQL = ("CASE WHEN " + _any(["tablet", "ipad"]) + " THEN 'tablet' "
+              "WHEN " + _any(["mobile", "iphone", "android"]) + " THEN 'mobile' "
+              "WHEN " + _any(["windows", "macintosh", "linux", "x11", "cros"]) + " THEN 'desktop' ELSE 'unknown' END")
 FAMILY_SQL = ("CASE WHEN " + BOT_SQL + " THEN 'bot' WHEN contains({c}, 'edg/') THEN 'edge' "
               "WHEN contains({c}, 'opr/') OR contains({c}, 'opera') THEN 'opera' "
               "WHEN contains({c}, 'chrome/') THEN 'chrome' WHEN contains({c}, 'firefox/') THEN 'firefox' "
