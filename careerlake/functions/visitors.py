@@ -112,6 +112,7 @@ FAMILY_SQL = ("CASE WHEN " + BOT_SQL + " THEN 'bot' WHEN contains({c}, 'edg/') T
               "WHEN contains({c}, 'opr/') OR contains({c}, 'opera') THEN 'opera' "
               "WHEN contains({c}, 'chrome/') THEN 'chrome' WHEN contains({c}, 'firefox/') THEN 'firefox' "
               "WHEN contains({c}, 'safari/') THEN 'safari' ELSE 'unknown' END")
+FAMILY_AFTER_BOT_SQL = FAMILY_SQL.replace(BOT_SQL, "is_likely_bot")
 OS_SQL = ("CASE WHEN contains({c}, 'windows') THEN 'windows' WHEN contains({c}, 'android') THEN 'android' "
           "WHEN contains({c}, 'iphone') OR contains({c}, 'ipad') OR contains({c}, 'ios') THEN 'ios' "
           "WHEN contains({c}, 'mac os') OR contains({c}, 'macintosh') THEN 'macos' "

@@ -66,12 +66,13 @@ def _enriched(visits: DataFrame, links: DataFrame) -> DataFrame:
     v = v.withColumn("_clean", F.expr(V.CLEAN_IP_SQL.format(c="_tip"))) \
         .withColumn("_prefix", F.expr(V.IP_PREFIX_SQL)).drop("_tip", "_clean")
     v = v.withColumn("_lua", F.lower("_ua")).withColumn("_fp", F.expr(V.FINGERPRINT_SQL))
-    joined = v.join(active, "token")
+    joined = v.join(active, "token").withColumn("is_likely_bot", F.expr(V.BOT_SQL.format(c="_lua")))
+    # The bot flag is used twice below, so the optimizer keeps it as one
+    # computed column instead of repeating the pattern match.
     return joined.select(
-        "link_id", "job_id", "token", "clicked_at", "request_id",
-        F.expr(V.BOT_SQL.format(c="_lua")).alias("is_likely_bot"),
+        "link_id", "job_id", "token", "clicked_at", "request_id", "is_likely_bot",
         F.expr(V.DEVICE_SQL.format(c="_lua")).alias("device_type"),
-        F.expr(V.FAMILY_SQL.format(c="_lua")).alias("ua_family"),
+        F.expr(V.FAMILY_AFTER_BOT_SQL.format(c="_lua")).alias("ua_family"),
         F.expr(V.OS_SQL.format(c="_lua")).alias("os_family"),
         V.url_host("referrer").alias("referrer_host"),
         F.sha2(F.col("_prefix"), 256).alias("ip_hash"),
