@@ -9,6 +9,7 @@ when one group holds a large share of the rows.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -29,6 +30,10 @@ def global_row_number(df: DataFrame, order: list[Column], name: str = "rank",
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # Range partitioning samples its input in a separate pass; keep the
+    # input cached until the numbered rows are checkpointed so upstream work
+    # is not done twice.
+    df = df.persist(StorageLevel.MEMORY_AND_DISK)
     ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
     tagged = ranged.withColumn("_pid", F.spark_partition_id()) \
         .withColumn("_mid", F.monotonically_increasing_id())
@@ -36,6 +41,7 @@ def global_row_number(df: DataFrame, order: list[Column], name: str = "rank",
     tagged = tagged.withColumn("_local", F.col("_mid") - F.shiftleft(F.col("_pid").cast("long"), 33))
     checkpoint_dir(spark)
     tagged = tagged.checkpoint(eager=True)
+    df.unpersist()
     counts = tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     # One row per partition: a bounded, broadcast-safe table.
     offsets = counts.withColumn(
