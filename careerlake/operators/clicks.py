@@ -52,8 +52,8 @@ def click_fingerprints(visits: DataFrame) -> DataFrame:
 def _enriched(visits: DataFrame, links: DataFrame) -> DataFrame:
     """Click records with link and job ids (internal, wider form).
 
-    The per-visit classification is written as SQL expressions over named
-    columns (see :mod:`careerlake.functions.visitors`), one parse per column.
+    The classification is SQL text over named columns (one expression parse
+    per column instead of a client call per operator).
     """
     active = links.filter(
         F.col("is_active")
@@ -61,14 +61,15 @@ def _enriched(visits: DataFrame, links: DataFrame) -> DataFrame:
     ).select(F.col("id").alias("link_id"), "token", "job_id")
     v = visits.select(
         "token", F.date_trunc("second", F.col("clicked_at")).alias("clicked_at"), "request_id", "referrer",
-        F.expr(V.USER_AGENT_SQL.format(c="user_agent")).alias("_ua"),
-        trim_ws(F.col("ip")).alias("_tip"))
-    v = v.withColumn("_clean", F.expr(V.CLEAN_IP_SQL.format(c="_tip"))) \
-        .withColumn("_prefix", F.expr(V.IP_PREFIX_SQL)).drop("_tip", "_clean")
-    v = v.withColumn("_lua", F.lower("_ua")).withColumn("_fp", F.expr(V.FINGERPRINT_SQL))
-    joined = v.join(active, "token").withColumn("is_likely_bot", F.expr(V.BOT_SQL.format(c="_lua")))
-    # The bot flag is used twice below, so the optimizer keeps it as one
-    # computed column instead of repeating the pattern match.
+        F.expr(V.USER_AGENT_SQL.format(c="user_agent")).alias("_ua"), trim_ws(F.col("ip")).alias("_tip"))
+    v = v.withColumn("_lua", F.lower("_ua")) \
+        .withColumn("_clean", F.expr(V.CLEAN_IP_SQL.format(c="_tip"))) \
+        .withColumn("_prefix", F.expr(V.IP_PREFIX_SQL)).drop("_tip", "_clean") \
+        .withColumn("is_likely_bot", F.expr(V.BOT_SQL.format(c="_lua")))
+    v = v.withColumn("_fp", F.expr(V.FINGERPRINT_SQL))
+    joined = v.join(active, "token")
+    # The bot flag feeds both its own column and the browser family, so the
+    # optimizer keeps it as one computed column.
     return joined.select(
         "link_id", "job_id", "token", "clicked_at", "request_id", "is_likely_bot",
         F.expr(V.DEVICE_SQL.format(c="_lua")).alias("device_type"),
@@ -80,6 +81,15 @@ def _enriched(visits: DataFrame, links: DataFrame) -> DataFrame:
     )
 
 
+def visits_between(visits: DataFrame, start=None, end=None) -> DataFrame:
+    """Visits whose click time, floored to the second, lies in [start, end]
+    -- written on the raw column so the Parquet scan can skip row groups."""
+    start = start or DEFAULT_FROM
+    end = end or DEFAULT_TO
+    return visits.filter((F.col("clicked_at") >= F.lit(start).cast("timestamp"))
+                         & (F.col("clicked_at") < F.lit(end + dt.timedelta(seconds=1)).cast("timestamp")))
+
+
 CLICK_COLUMNS = ["link_id", "clicked_at", "request_id", "is_likely_bot", "device_type",
                  "ua_family", "os_family", "referrer_host", "ip_hash", "unique_fingerprint_hash"]
 
@@ -241,8 +251,11 @@ def approx_daily_unique_opens(clicks: DataFrame, rsd: float = 0.01, exact_below:
 
 # ---------------------------------------------------------------- table jobs
 
-def _clicks(spark: SparkSession, base: str) -> DataFrame:
-    return _enriched(load(spark, base, "link_visits"), load(spark, base, "links"))
+def _clicks(spark: SparkSession, base: str, bounded: bool = False) -> DataFrame:
+    visits = load(spark, base, "link_visits")
+    if bounded:
+        visits = visits_between(visits)
+    return _enriched(visits, load(spark, base, "links"))
 
 
 def run_enrich_clicks(spark: SparkSession, base: str) -> DataFrame:
@@ -254,15 +267,15 @@ def run_click_fingerprints(spark: SparkSession, base: str) -> DataFrame:
 
 
 def run_click_totals(spark: SparkSession, base: str) -> DataFrame:
-    return click_totals(filter_clicks(_clicks(spark, base)))
+    return click_totals(filter_clicks(_clicks(spark, base, True)))
 
 
 def run_click_daily(spark: SparkSession, base: str) -> DataFrame:
-    return click_daily(filter_clicks(_clicks(spark, base)))
+    return click_daily(filter_clicks(_clicks(spark, base, True)))
 
 
 def run_link_stats(spark: SparkSession, base: str) -> DataFrame:
-    return link_stats(load(spark, base, "links"), filter_clicks(_clicks(spark, base)))
+    return link_stats(load(spark, base, "links"), filter_clicks(_clicks(spark, base, True)))
 
 
 def run_job_link_summary(spark: SparkSession, base: str) -> DataFrame:
@@ -270,11 +283,11 @@ def run_job_link_summary(spark: SparkSession, base: str) -> DataFrame:
 
 
 def run_top_jobs_by_clicks(spark: SparkSession, base: str) -> DataFrame:
-    return top_jobs_by_clicks(filter_clicks(_clicks(spark, base)), load(spark, base, "jobs"))
+    return top_jobs_by_clicks(filter_clicks(_clicks(spark, base, True)), load(spark, base, "jobs"))
 
 
 def run_top_links_by_clicks(spark: SparkSession, base: str) -> DataFrame:
-    return top_links_by_clicks(filter_clicks(_clicks(spark, base)), load(spark, base, "links"),
+    return top_links_by_clicks(filter_clicks(_clicks(spark, base, True)), load(spark, base, "links"),
                                load(spark, base, "jobs"))
 
 
@@ -428,4 +441,4 @@ def click_breakdown(clicks: DataFrame) -> DataFrame:
 
 
 def run_click_breakdown(spark: SparkSession, base: str) -> DataFrame:
-    return click_breakdown(filter_clicks(_clicks(spark, base)))
+    return click_breakdown(filter_clicks(_clicks(spark, base, True)))
