@@ -62,7 +62,9 @@ def _enriched(visits: DataFrame, links: DataFrame) -> DataFrame:
     v = visits.select(
         "token", F.date_trunc("second", F.col("clicked_at")).alias("clicked_at"), "request_id", "referrer",
         F.expr(V.USER_AGENT_SQL.format(c="user_agent")).alias("_ua"), trim_ws(F.col("ip")).alias("_tip"))
-    v = v.withColumn("_lua", F.lower("_ua")) \
+    # The lower-cased agent comes out of a generator: a pushed-down bot
+    # filter then reads it as a column instead of re-deriving it per word.
+    v = v.select("*", F.explode(F.array(F.lower("_ua"))).alias("_lua")) \
         .withColumn("_clean", F.expr(V.CLEAN_IP_SQL.format(c="_tip"))) \
         .withColumn("_prefix", F.expr(V.IP_PREFIX_SQL)).drop("_tip", "_clean") \
         .withColumn("is_likely_bot", F.expr(V.BOT_SQL.format(c="_lua")))
