@@ -139,3 +139,11 @@ def test_canonical_urls(spark):
     assert got["http://x.org:8080/p/?q=1#z"] == "http://x.org:8080/p/?q=1"
     assert got["jobs/123/"] == "jobs/123" and got["  "] is None and got[None] is None
     assert got["manual://abc/"] == "manual://abc"
+
+
+@pytest.mark.parametrize("name,fn,sql", [
+    ("startupjobs", P.run_ingest_startupjobs_postings, P.INGEST_STARTUPJOBS_POSTINGS_SQL),
+    ("ukvisajobs", P.run_ingest_ukvisajobs_postings, P.INGEST_UKVISAJOBS_POSTINGS_SQL),
+])
+def test_more_readers_against_sql(spark, sf001, name, fn, sql):
+    assert_matches_sql(fn(spark, sf001), duck(sf001), sql)
