@@ -74,19 +74,26 @@ def ip_prefix(ip) -> Column:
 
 
 def url_host(url) -> Column:
-    """Lower-cased host of an absolute URL plus a non-default port, else null."""
+    """Lower-cased host of an absolute URL plus a non-default port, else null.
+
+    One pattern match pulls out the authority; the host and port are then
+    split from that short string with plain string functions.
+    """
     u = trim_ws(col_of(url))
-    pattern = "^([A-Za-z][A-Za-z0-9+.-]*)://(?:[^/?#@]*@)?([^/?#:]*)(?::([0-9]*))?(?:[/?#].*)?\\z"
-    scheme = F.lower(F.regexp_extract(u, pattern, 1))
-    host = F.lower(F.regexp_extract(u, pattern, 2))
-    port = F.regexp_extract(u, pattern, 3)
+    authority = F.regexp_extract(u, "^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]*)", 1)
+    scheme = F.lower(F.substring_index(u, "://", 1))
+    hostport = F.regexp_replace(authority, "^[^@]*@", "")
+    host = F.lower(F.substring_index(hostport, ":", 1))
+    has_port = hostport.contains(":")
+    port = F.when(has_port, F.substring_index(hostport, ":", -1)).otherwise(F.lit(""))
     default_port = F.coalesce(
         F.create_map(*[x for kv in DEFAULT_PORTS.items() for x in map(F.lit, kv)])[scheme],
         F.lit(""))
     port_norm = F.regexp_replace(port, "^0+(?=[0-9])", "")
     full = F.when((port_norm == "") | (port_norm == default_port), host) \
         .otherwise(F.concat(host, F.lit(":"), port_norm))
-    ok = u.rlike(pattern) & (host != "") & ~host.rlike("\\s")
+    ok = (host != "") & ~host.rlike("\\s") \
+        & (~has_port | port.rlike("^[0-9]*$")) & (F.size(F.split(hostport, ":")) <= 2)
     return F.when(ok, full)
 
 
