@@ -137,3 +137,11 @@ def boolean(c) -> Column:
     return (F.when(c["t"] == "BOOLEAN", low == "true")
             .when(c["t"].rlike(NUMERIC_TYPES), c["r"].cast("double") != 0)
             .when(c["t"] == "STRING", F.when(low.isin(TRUE_WORDS), True).when(low.isin(FALSE_WORDS), False)))
+
+
+def texts_sql(v: str, path: str) -> Column:
+    """Non-null texts of the array at ``path`` of variant column ``v``."""
+    arr = f"try_variant_get(try_variant_get(`{v}`, {sql_str(path)}, 'variant'), '$', 'array<variant>')"
+    item = ("named_struct('t', schema_of_variant(x), 'r', try_variant_get(x, '$', 'string'))")
+    text = _TEXT_SQL.format(c=f"({item})")
+    return F.expr(f"filter(transform(coalesce({arr}, array()), x -> {text}), t -> t IS NOT NULL)")
