@@ -47,14 +47,15 @@ def typed(x) -> Column:
     return F.struct(F.schema_of_variant(x).alias("t"), F.try_variant_get(x, "$", "string").alias("r"))
 
 
-def _typed_sql(v: str, path: str) -> Column:
+def typed_at(v: str, path: str) -> Column:
+    """``typed`` of the value at ``path`` of variant column ``v``, as SQL text."""
     f = f"try_variant_get(`{v}`, {sql_str(path)}, 'variant')"
     return F.expr(f"named_struct('t', schema_of_variant({f}), 'r', try_variant_get({f}, '$', 'string'))")
 
 
 def extract(df: DataFrame, v: str, fields: dict[str, str], keep: list[str]) -> DataFrame:
     """Project ``keep`` columns plus one typed struct per named path."""
-    return df.select(*keep, *[_typed_sql(v, path).alias(name) for name, path in fields.items()])
+    return df.select(*keep, *[typed_at(v, path).alias(name) for name, path in fields.items()])
 
 
 def array(x) -> Column:
