@@ -39,7 +39,7 @@ def parse_model_responses(replies: DataFrame, repair: bool = False) -> DataFrame
     with ``ok``, the parse method and an error for rows that fail."""
     text = F.regexp_replace(F.coalesce("reply", F.lit("")), "```(?:json|JSON)?", "")
     body = F.regexp_extract(text, "(?s)\\{.*\\}", 0)
-    r = replies.select("id", body.alias("_body"))
+    r = replies.select("id", body.alias("_body"), text.alias("_text"))
     r = r.withColumn("_v", F.try_parse_json(F.when(F.col("_body") != "", F.col("_body"))))
     if repair:
         r = r.withColumn("_v2", F.try_parse_json(F.when(F.col("_body") != "", _repair_json(F.col("_body")))))
@@ -50,12 +50,12 @@ def parse_model_responses(replies: DataFrame, repair: bool = False) -> DataFrame
     r = r.withColumn("method", F.when(is_obj, "json").when(is_obj2, "repaired"))
     v = F.when(is_obj, F.col("_v")).otherwise(F.col("_v2"))
     r = r.withColumn("_doc", v)
-    x = J.extract(r, "_doc", {"score": "$.score", "reason": "$.reason"}, ["id", "method", "_body"])
+    x = J.extract(r, "_doc", {"score": "$.score", "reason": "$.reason"}, ["id", "method", "_text"])
     score = J.number("score")
     reason = J.text("reason")
     if repair:
-        rx_score = F.regexp_extract("_body", "\"?score\"?\\s*[:=]\\s*(-?[0-9]+(?:\\.[0-9]+)?)", 1)
-        rx_reason = F.regexp_extract("_body", "\"?reason\"?\\s*[:=]\\s*\"([^\"]*)\"", 1)
+        rx_score = F.regexp_extract("_text", "\"?score\"?\\s*[:=]\\s*(-?[0-9]+(?:\\.[0-9]+)?)", 1)
+        rx_reason = F.regexp_extract("_text", "\"?reason\"?\\s*[:=]\\s*\"([^\"]*)\"", 1)
         use_rx = F.col("method").isNull() & (rx_score != "")
         score = F.when(use_rx, rx_score.cast("double")).otherwise(score)
         reason = F.when(use_rx, F.nullif(rx_reason, F.lit(""))).otherwise(reason)
