@@ -146,6 +146,7 @@ def test_canonical_urls(spark):
     ("ukvisajobs", P.run_ingest_ukvisajobs_postings, P.INGEST_UKVISAJOBS_POSTINGS_SQL),
     ("korean", P.run_ingest_korean_api_postings, P.INGEST_KOREAN_API_POSTINGS_SQL),
     ("hiringcafe", P.run_ingest_hiringcafe_postings, P.INGEST_HIRINGCAFE_POSTINGS_SQL),
+    ("manual", P.run_ingest_manual_drafts, P.INGEST_MANUAL_DRAFTS_SQL),
 ])
 def test_more_readers_against_sql(spark, sf001, name, fn, sql):
     assert_matches_sql(fn(spark, sf001), duck(sf001), sql)
