@@ -44,10 +44,12 @@ def checkpoint_dir(spark: SparkSession) -> str:
     if configured:
         spark.sparkContext.setCheckpointDir(configured)
         return configured
+    current = spark.sparkContext.getCheckpointDir()
+    if current:
+        return current
     local = tempfile.mkdtemp(prefix="careerlake-ckpt-")
-    spark.conf.set("spark.checkpoint.dir", local)
     spark.sparkContext.setCheckpointDir(local)
-    return local
+    return spark.sparkContext.getCheckpointDir() or local
 
 
 def load(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
