@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 #: Bytes of the letters A-Z in lower case, all others as they are.
 LOWER = np.arange(256, dtype=np.uint8)
@@ -58,12 +59,15 @@ def as_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.insert(data, ends, 10), ends + np.arange(1, len(ends) + 1)
 
 
-def score_texts(docs: DataFrame, score: Callable[[pa.Array], list[pa.Array]], names: list[str], types: str, rows: int = 500) -> DataFrame:
-    """Add the columns that ``score`` computes from ``text`` to ``doc_id``, ``rows`` documents at a time."""
+def score_texts(docs: DataFrame, score: Callable[[pa.Array], list[pa.Array]], types: str, key: str = "doc_id", rows: int = 500) -> DataFrame:
+    """Column ``key`` of ``docs`` with the columns of ``types`` that ``score`` computes from ``text``, ``rows`` documents at a time."""
+    schema = StructType([docs.schema[key], *StructType.fromDDL(types)])
+    names = schema.names
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, len(batch), rows):
                 part = batch.slice(at, rows)
-                yield pa.RecordBatch.from_arrays([part.column("doc_id"), *score(part.column("text"))], ["doc_id", *names])
+                yield pa.RecordBatch.from_arrays([part.column(0), *score(part.column(1))], names)
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, f"doc_id long, {types}")
+    return docs.select(key, "text").mapInArrow(run, schema)

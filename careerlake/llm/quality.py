@@ -126,7 +126,7 @@ def score_quality(docs: DataFrame, labels: DataFrame, most_documents: int = MOST
     """
     model = fit_in_one_task(training_sample(docs, labels, "quality", most_documents), fit)
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    return score_texts(docs, lambda texts: _score(texts, shared.value), ["score", "telling_passage"], "score double, telling_passage long")
+    return score_texts(docs, lambda texts: _score(texts, shared.value), "score double, telling_passage long")
 
 
 def run_score_quality(spark: SparkSession, base_dir: str) -> DataFrame:

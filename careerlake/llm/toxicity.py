@@ -127,16 +127,19 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, most_documents: int = MOS
     about ``most_documents`` labelled documents; without labels all score 0.
     Repeated rows score alike; further columns are ignored.
     """
-    model = fit_in_one_task(training_sample(docs, labels, "toxic", most_documents), fit)
+    return _scored(docs, docs, labels, "doc_id", most_documents)
+
+
+def _scored(docs: DataFrame, known: DataFrame, labels: DataFrame, key: str, most_documents: int = MOST_DOCUMENTS) -> DataFrame:
+    model = fit_in_one_task(training_sample(known, labels, "toxic", most_documents), fit)
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    return score_texts(docs, lambda texts: _score(texts, shared.value), ["score", "sentences"],
-                       "score double, sentences array<struct<start long, length long, score double>>")
+    return score_texts(docs, lambda texts: _score(texts, shared.value), "score double, sentences array<struct<start:long,length:long,score:double>>", key)
 
 
 def drop_toxic(docs: DataFrame, labels: DataFrame, threshold: float = TOXIC) -> DataFrame:
     """``docs`` without toxic documents; columns stay as they are."""
-    toxic = score_toxicity(docs, labels).filter(F.col("score") >= threshold).select(F.col("doc_id").alias("_toxic")).distinct()
-    return docs.join(toxic, F.col("doc_id") == F.col("_toxic"), "left_anti")
+    whole = docs.select(F.struct("*").alias("doc"), "text")
+    return _scored(whole, docs, labels, "doc").filter(F.col("score") < threshold).select("doc.*")
 
 
 def run_score_toxicity(spark: SparkSession, base_dir: str) -> DataFrame:
