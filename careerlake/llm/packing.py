@@ -20,7 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from careerlake.llm.tokens import WordEncoder, vocabulary
+from careerlake.llm.tokens import vocabulary, word_encoder
 from careerlake.session import load
 
 SENTENCE_CUT, WORD_CUT = 8, 64
@@ -108,7 +108,7 @@ class _Layout:
 
 
 def _pack(batches: Iterator[pa.RecordBatch], words: str, length: int, rows: int) -> Iterator[pa.RecordBatch]:
-    encoder = WordEncoder(words)
+    encoder = word_encoder(words)
     layout = _Layout(encoder.ends_sentence, length, TaskContext.get().partitionId() << 33)
     for batch in batches:
         for at in range(0, len(batch), rows):

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import codecs
 import os
+import unicodedata
 from array import array
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -12,7 +15,8 @@ from tokenizers import Tokenizer
 
 #: ASCII marks that never join with a letter before them; the apostrophe can.
 _MARKS = "".join(chr(c) for c in range(33, 127) if not chr(c).isalnum() and chr(c) != "'")
-_MOST_WORDS = 1_000_000
+#: Words that are kept encoded; the first ones are the frequent ones.
+_MOST_WORDS = 500_000
 
 
 def vocabulary(path: str | None = None) -> str:
@@ -36,27 +40,29 @@ class WordEncoder(dict):
         self.merge = self.tokenizer.model.tokenize
         # The byte-level alphabet writes bytes that aren't printable as characters from 256 on.
         shown = {*range(33, 127), *range(161, 173), *range(174, 256)}
-        self.alphabet = {b: 256 + n for n, b in enumerate(b for b in range(256) if b not in shown)}
+        others = iter(range(256, 512))
+        self.alphabet = "".join(chr(b if b in shown else next(others)) for b in range(256))
         self.ends_sentence = np.zeros(self.tokenizer.get_vocab_size(), bool)
         self.ends_sentence[[i for t, i in self.tokenizer.get_vocab().items() if t.removesuffix("</w>")[-1:] in (".", "!", "?")]] = True
 
     def __missing__(self, word: str) -> bytes:
-        plain = word.lower() if word.isascii() else self.normalize(word)
+        # Python puts another sigma at the end of a word than the tokenizer.
+        simple = word.isascii() or unicodedata.is_normalized("NFC", word) and "\u03a3" not in word
+        plain = word.lower() if simple else self.normalize(word)
         if plain.isalpha():  # one token group, for which the merges alone are much faster
             if not plain.isascii():
-                plain = plain.encode().decode("latin-1").translate(self.alphabet)
+                plain = codecs.charmap_decode(plain.encode(), "strict", self.alphabet)[0]
             ids = array("I", [t.id for t in self.merge(plain)]).tobytes()
         elif (stem := word.rstrip(_MARKS)) and stem != word and stem.lower().isalpha():
             ids = self[stem] + self[word[len(stem):]]
         else:
             ids = array("I", self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
-        self[word] = ids
+        if len(self) < _MOST_WORDS:
+            self[word] = ids
         return ids
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids of ``texts`` (nulls have none) in a row, and where each text's ids end."""
-        if len(self) > _MOST_WORDS:
-            self.clear()
         words = pc.ascii_split_whitespace(texts.fill_null(""))
         coded = words.flatten().dictionary_encode()
         known = [self[w] for w in coded.dictionary.to_pylist()]
@@ -68,3 +74,9 @@ class WordEncoder(dict):
         places = np.repeat((np.cumsum(sizes) - sizes)[which] - (ends - lengths), lengths) + np.arange(ends[-1] if len(ends) else 0)
         word_ends = words.offsets.to_numpy()[1:] - words.offsets[0].as_py()
         return flat[places], np.concatenate(([0], ends))[word_ends]
+
+
+@lru_cache(maxsize=1)
+def word_encoder(vocabulary: str) -> WordEncoder:
+    """The encoder that all tasks of a worker process share."""
+    return WordEncoder(vocabulary)
