@@ -16,6 +16,7 @@ the lineage short.
 
 from __future__ import annotations
 
+import itertools
 import math
 
 from pyspark.sql import DataFrame
@@ -51,7 +52,7 @@ def chain_positions(nodes: DataFrame, max_length: int) -> DataFrame:
                       F.when(F.col("_h"), F.col("d")).alias("dist"))
 
 
-def walk_up(starts: DataFrame, parents: DataFrame, max_steps: int) -> DataFrame:
+def walk_up(starts: DataFrame, parents: DataFrame, max_steps: int | None = None) -> DataFrame:
     """Walk from every start along parent pointers.
 
     ``starts``: ``start_id``; ``parents``: ``id, parent`` (unique ids).
@@ -62,7 +63,7 @@ def walk_up(starts: DataFrame, parents: DataFrame, max_steps: int) -> DataFrame:
     frontier = starts.select("start_id", F.col("start_id").alias("node"), F.lit(0).alias("step")) \
         .join(known.select(F.col("id").alias("node")), "node", "left_semi")
     visited = frontier
-    for _ in range(max_steps):
+    for _ in itertools.count() if max_steps is None else range(max_steps):
         nxt = frontier.join(known.withColumnRenamed("id", "node"), "node") \
             .filter(F.col("parent").isNotNull()) \
             .select("start_id", F.col("parent").alias("node"), (F.col("step") + 1).alias("step")) \

@@ -108,7 +108,7 @@ def write_clicks(clicks: DataFrame, path: str) -> None:
     """Write click records partitioned by UTC day (no raw IP or agent)."""
     (clicks.select(*CLICK_COLUMNS)
      .withColumn("day", F.to_date("clicked_at"))
-     .repartition("day")
+     .hint("rebalance", "day")  # a day with very many clicks is split
      .write.mode("overwrite").partitionBy("day").parquet(path))
 
 
@@ -228,27 +228,16 @@ def link_drilldown(stats: DataFrame, links: DataFrame, mode: str = "human") -> D
     return out.select("job_id", F.col("position").cast("int").alias("position"), "link_id", "active")
 
 
-def approx_daily_unique_opens(clicks: DataFrame, rsd: float = 0.01, exact_below: int = 20000) -> DataFrame:
+def approx_daily_unique_opens(clicks: DataFrame, lg_config_k: int = 14) -> DataFrame:
     """Human clicks per UTC day with an estimate of distinct visitors.
 
-    Each day gets a HyperLogLog++ sketch (fixed memory per day, mergeable
-    partial aggregates).  At ``rsd`` 0.01 a large day's relative error stays
-    far inside 5%; for small days the sketch's absolute error is a visible
-    share, so days whose estimate is under ``exact_below`` are recounted
-    exactly -- cheap, because those days are small by definition.  The
-    result is within 5% of the exact count for every day.
+    Each day gets one HyperLogLog sketch: fixed memory per day, merged from
+    partial sketches.  With 2**14 buckets the standard error is 0.8%, so that
+    an error of 5% lies six deviations away.
     """
-    human = clicks.filter(~F.col("is_likely_bot")).withColumn("day", F.to_date("clicked_at"))
-    est = human.groupBy("day").agg(
+    return clicks.filter(~F.col("is_likely_bot")).groupBy(F.to_date("clicked_at").alias("day")).agg(
         F.count(F.lit(1)).alias("clicks"),
-        F.approx_count_distinct("unique_fingerprint_hash", rsd).alias("_est"),
-    )
-    small_days = est.filter(F.col("_est") < exact_below).select("day")
-    exact = human.join(small_days, "day", "left_semi").groupBy("day") \
-        .agg(F.count_distinct("unique_fingerprint_hash").alias("_exact"))
-    out = est.join(exact, "day", "left")
-    return out.select("day", "clicks",
-                      F.coalesce(F.col("_exact"), F.col("_est")).cast("double").alias("approx_unique_opens"))
+        F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg("unique_fingerprint_hash", lg_config_k)), F.lit(0)).cast("double").alias("approx_unique_opens"))
 
 
 # ---------------------------------------------------------------- table jobs

@@ -34,7 +34,6 @@ def all_board_postings(payloads: DataFrame) -> DataFrame:
         P.ingest_aggregator_postings(payloads), P.ingest_adzuna_postings(payloads),
         P.ingest_hiringcafe_postings(payloads), P.ingest_ukvisajobs_postings(payloads),
         P.ingest_startupjobs_postings(payloads), P.ingest_korean_api_postings(payloads),
-        P.ingest_jumpit_postings(payloads),
     ]
     out = None
     for part in parts:

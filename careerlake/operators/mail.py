@@ -93,14 +93,16 @@ EXCLUDED_SUBJECTS = [
 
 
 def prefilter_mail(headers: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF, days: int = 90,
-                   limit: int = 100) -> DataFrame:
-    """Recent recruiting-looking mail, newest ``limit`` per account."""
+                   limit: int | None = 100) -> DataFrame:
+    """Recent recruiting-looking mail, newest ``limit`` per account (None: all of it)."""
     subject = F.lower(F.col("subject"))
     sender = F.lower(F.col("raw_from"))
     since = F.lit(as_of - dt.timedelta(days=days)).cast("timestamp")
     keep = (F.col("received_at") >= since) \
         & (contains_any(subject, SUBJECT_PHRASES) | contains_any(sender, SENDER_FRAGMENTS)) \
         & ~contains_any(subject, EXCLUDED_SUBJECTS)
+    if limit is None:
+        return headers.filter(keep).select("account_key", "message_id", "received_at")
     ranked = top_k_per_group(headers.filter(keep), ["account_key"],
                              [F.col("received_at").desc(), F.col("message_id").asc()], limit, "_n")
     return ranked.select("account_key", "message_id", "received_at")
@@ -352,9 +354,9 @@ def upsert_messages(stored: DataFrame, batch: DataFrame) -> DataFrame:
     for c in batch.columns:
         if c in MESSAGE_KEY:
             cols.append(F.coalesce(F.col(f"s_{c}"), F.col(f"b_{c}")).alias(c))
-        elif c in ("processing_status", "matched_job_id"):
+        elif c in ("processing_status", "matched_job_id", "match_confidence", "message_type", "stage_target"):
             cols.append(F.when(has_b & ~final, F.col(f"b_{c}")).otherwise(F.col(f"s_{c}")).alias(c))
-        elif c in ("decided_at", "decided_by", "match_confidence", "message_type", "stage_target"):
+        elif c in ("decided_at", "decided_by"):
             cols.append(F.when(take_batch, F.col(f"b_{c}")).otherwise(F.col(f"s_{c}")).alias(c))
         else:
             cols.append(F.when(has_b, F.col(f"b_{c}")).otherwise(F.col(f"s_{c}")).alias(c))

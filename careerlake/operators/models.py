@@ -77,30 +77,38 @@ def model_enrich(inputs: DataFrame, fn: Callable[[pd.DataFrame], pd.Series], key
     ``inputs`` that have no result in ``existing``.
 
     Each batch is retried up to ``retries`` times with linear back-off; a
-    batch that still fails yields one error row per input row.  The number
+    batch that still fails is halved until only the failing rows are left,
+    which yield an error row each.  The number
     of partitions bounds how many calls run at once.
     """
     todo = inputs if existing is None else inputs.join(existing.select(key), key, "left_anti")
     if parallelism:
         todo = todo.repartition(parallelism, key)
 
+    def answered(pdf):
+        """The batch's result, or the last error once all attempts have failed."""
+        error = None
+        for attempt in range(1, retries + 1):
+            try:
+                return pd.DataFrame({"key": pdf[key].astype(str), "value": list(fn(pdf)), "error": None, "attempts": attempt})
+            except Exception as exc:  # the caller's function may raise anything
+                error = f"{type(exc).__name__}: {exc}"
+                if backoff_seconds:
+                    time.sleep(backoff_seconds * attempt)
+        return error
+
     def run(batches):
-        for pdf in batches:
-            attempt, last_error = 0, None
-            while attempt < retries:
-                attempt += 1
-                try:
-                    values = fn(pdf)
-                    yield pd.DataFrame({"key": pdf[key].astype(str), "value": list(values),
-                                        "error": None, "attempts": attempt})
-                    break
-                except Exception as exc:  # the caller's function may raise anything
-                    last_error = f"{type(exc).__name__}: {exc}"
-                    if backoff_seconds:
-                        time.sleep(backoff_seconds * attempt)
-            else:
-                yield pd.DataFrame({"key": pdf[key].astype(str), "value": None, "error": last_error,
-                                    "attempts": attempt})
+        for batch in batches:
+            waiting = [batch]
+            while waiting:
+                pdf = waiting.pop()
+                result = answered(pdf)
+                if isinstance(result, pd.DataFrame):
+                    yield result
+                elif len(pdf) > 1:  # halve until only the rows that fail are left
+                    waiting += [pdf.iloc[len(pdf) // 2:], pdf.iloc[:len(pdf) // 2]]
+                else:
+                    yield pd.DataFrame({"key": pdf[key].astype(str), "value": None, "error": result, "attempts": retries})
 
     return todo.mapInPandas(run, RESULT_SCHEMA)
 

@@ -186,14 +186,14 @@ def link_slug(employer):
     return F.when(F.coalesce(letters, F.lit("")) == "", F.lit("company")).otherwise(letters)
 
 
-def _code_sql(k: str) -> str:
-    """SQL for the k-th suffix: aa..zz, then aaa..zzz, then aaaa..zzzz."""
-    def letters(n, width):
-        return " || ".join(f"char(97 + CAST(floor({n} / {26 ** (width - 1 - i)}) % 26 AS INT))"
-                           for i in range(width))
-    return (f"CASE WHEN {k} < 676 THEN {letters(k, 2)} "
-            f"WHEN {k} < 676 + 17576 THEN {letters(f'({k} - 676)', 3)} "
-            f"ELSE {letters(f'({k} - 18252)', 4)} END")
+def _code_sql(k: str, widest: int = 12) -> str:
+    """SQL for the k-th suffix: aa..zz, then aaa..zzz and so on, as long as a bigint can count them."""
+    cases, below = [], 0
+    for width in range(2, widest + 1):
+        letters = " || ".join(f"char(97 + CAST((({k}) - {below}) div {26 ** (width - 1 - i)} % 26 AS INT))" for i in range(width))
+        below += 26 ** width
+        cases.append(f"WHEN ({k}) < {below} THEN {letters}")
+    return f"CASE {' '.join(cases)} END"
 
 
 def assign_link_tokens(links: DataFrame, targets: DataFrame, jobs: DataFrame) -> DataFrame:

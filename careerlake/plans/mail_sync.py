@@ -25,7 +25,7 @@ def sync(mailbox: DataFrame, verdicts: DataFrame, jobs: DataFrame, stored: DataF
     """Run one sync; returns ``messages`` (merged store), ``commands``,
     ``bodies`` and ``counters``."""
     headers = M.ingest_mail_headers(mailbox, as_of)
-    wanted = M.prefilter_mail(headers, as_of).select("account_key", "message_id")
+    wanted = M.prefilter_mail(headers, as_of, limit=None).select("account_key", "message_id")
     mb = M.unique_messages(mailbox).join(wanted.withColumnRenamed("message_id", "id"), ["account_key", "id"],
                                          "left_semi")
     if stored is not None:

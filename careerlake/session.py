@@ -37,8 +37,8 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
-    On a cluster this comes from ``spark.checkpoint.dir``; only when it is
-    unset (a local run or a test) is a fresh private folder created.
+    On a cluster this comes from ``spark.checkpoint.dir``; only a local
+    session may leave it unset and gets a fresh private folder.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
@@ -47,6 +47,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current
+    if not spark.sparkContext.master.startswith("local") or spark.sparkContext.master.startswith("local-cluster"):
+        raise ValueError("Set spark.checkpoint.dir to a folder that the driver and all executors share.")
     local = tempfile.mkdtemp(prefix="careerlake-ckpt-")
     spark.sparkContext.setCheckpointDir(local)
     return spark.sparkContext.getCheckpointDir() or local

@@ -83,6 +83,8 @@ def test_upsert_keeps_final_decisions(spark):
     assert out["1"]["processing_status"] == "manual_linked" and out["1"]["matched_job_id"] == "J1"
     assert out["1"]["decided_by"] == "me" and not out["1"]["auto_linked_now"]
     assert out["2"]["processing_status"] == "auto_linked" and out["2"]["auto_linked_now"]
+    assert (out["2"]["stage_target"], out["2"]["match_confidence"], out["2"]["message_type"]) == ("offer", 97, "offer")
+    assert out["1"]["stage_target"] == "applied"
     assert out["3"]["processing_status"] == "pending_user"
     again = M.upsert_messages(M.upsert_messages(stored, batch).drop("auto_linked_now"), batch).collect()
     assert not any(r["auto_linked_now"] for r in again)
