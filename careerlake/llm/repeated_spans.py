@@ -152,14 +152,16 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     """
     rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long"), "text")
     texts = materialise(rows.mapInArrow(
-        _anchored, "row long, doc_id long, data binary, zones array<struct<key:long,first:long,windows:long>>"), "zones")
+        _anchored, "row long, doc_id long, data binary, zones array<struct<key:long,first:long,windows:long>>"), "zones", "zstd")
     places = texts.select("row", F.explode("zones").alias("zone")).select("row", "zone.*")
     shared = materialise(places.groupBy("key").count().filter("count > 1").select("key"), "shared-anchors")
     found = materialise(places.join(shared, "key").join(texts.select("row", "doc_id", "data"), "row").select(
-        "key", "row", "doc_id", "first", "windows", F.expr(f"substring(data, int(first) + 1, int(windows) + {WINDOW - 1})").alias("zone")), "shared-zones")
+        "key", "row", "doc_id", "first", "windows", F.expr(f"substring(data, int(first) + 1, int(windows) + {WINDOW - 1})").alias("zone")), "shared-zones", "zstd")
     place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row", "first")
-    distinct = materialise(found.groupBy("key", "zone").agg(F.min(place).alias("origin")), "distinct-zones")
-    copies = found.join(distinct, ["key", "zone"]).filter((F.col("row") != F.col("origin.row")) | (F.col("first") != F.col("origin.first"))) \
+    distinct = materialise(found.groupBy("key", "zone").agg(F.min(place).alias("origin")), "distinct-zones", "zstd")
+    # The join compares digests, so that the zones themselves aren't moved again.
+    digest = F.unhex(F.md5("zone")).alias("digest")
+    copies = found.select("key", digest, "row", "first", "windows").join(distinct.select("key", digest, "origin"), ["key", "digest"]).filter((F.col("row") != F.col("origin.row")) | (F.col("first") != F.col("origin.first"))) \
         .select("row", "first", "windows")
     several = distinct.groupBy("key").count().filter("count > 1").select("key")
     compared = distinct.join(several, "key").select("key", "zone", "origin.doc_id", "origin.row", "origin.first") \

@@ -13,7 +13,7 @@ from careerlake.session import checkpoint_dir
 WORD = r"[^\x20\x09-\x0D]+"
 
 
-def materialise(df: DataFrame, label: str) -> DataFrame:
+def materialise(df: DataFrame, label: str, compression: str = "snappy") -> DataFrame:
     """Write ``df`` to a folder of its own in the shared checkpoint folder and read it back.
 
     This ends the lineage: later jobs, and tasks that run again after an
@@ -21,7 +21,7 @@ def materialise(df: DataFrame, label: str) -> DataFrame:
     """
     spark = df.sparkSession
     path = f"{checkpoint_dir(spark)}/{label}-{uuid.uuid4().hex}"
-    df.write.parquet(path)
+    df.write.parquet(path, compression=compression)
     return spark.read.schema(df.schema).parquet(path)
 
 
