@@ -27,7 +27,7 @@ SENTENCE_CUT, WORD_CUT = 8, 64
 #: Within a sentence, a cut is possible after so many tokens.
 STEP = 64
 #: Documents that are laid out at a time.
-BLOCK = 2_000
+BLOCK = 1_000
 END_OF_DOCUMENT = 2
 
 _PIECES = "doc_id long, start long, tokens binary, doc_tokens long, sequence_id long, offset long"

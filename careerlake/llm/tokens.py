@@ -16,7 +16,7 @@ from tokenizers import Tokenizer
 #: ASCII marks that never join with a letter before them; the apostrophe can.
 _MARKS = "".join(chr(c) for c in range(33, 127) if not chr(c).isalnum() and chr(c) != "'")
 #: Words that are kept encoded; the first ones are the frequent ones.
-_MOST_WORDS = 500_000
+_MOST_WORDS = 300_000
 
 
 def vocabulary(path: str | None = None) -> str:
@@ -54,7 +54,7 @@ class WordEncoder(dict):
                 plain = codecs.charmap_decode(plain.encode(), "strict", self.alphabet)[0]
             ids = array("I", [t.id for t in self.merge(plain)]).tobytes()
         elif (stem := word.rstrip(_MARKS)) and stem != word and stem.lower().isalpha():
-            ids = self[stem] + self[word[len(stem):]]
+            return self[stem] + self[word[len(stem):]]  # kept by their parts
         else:
             ids = array("I", self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
         if len(self) < _MOST_WORDS:
