@@ -19,7 +19,6 @@ import uuid
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -30,13 +29,13 @@ from careerlake.llm.tokens import vocabulary, word_encoder
 from careerlake.session import checkpoint_dir, load
 
 LENGTH = 4096
-#: Records in a file; 32 MB at 4096 tokens.
-PER_SHARD = 2048
+#: Records in a file; 16 MB at 4096 tokens.
+PER_SHARD = 1024
 END_OF_DOCUMENT, PADDING = 2, 0
 KEY = 20_240_229
 ROUNDS = 6
 #: Documents that are encoded at a time.
-BLOCK = 500
+BLOCK = 1000
 
 _SEQUENCES = "part int, place long, tokens binary, n_tokens long, doc_ids array<long>"
 
@@ -119,7 +118,12 @@ def order_sequences(docs: DataFrame, tokenizer: str | None = None, length: int =
     # One row for each input partition.
     before = sizes.select("part", (F.sum("size").over(Window.orderBy("part")) - F.col("size")).alias("before"))
     n = stored.count()
-    slot = F.pandas_udf(lambda index: pd.Series(permuted(index.to_numpy(), n, key)), "long")
+
+    @F.arrow_udf("long")
+    def slot(index: pa.Array) -> pa.Array:
+        word_encoder.cache_clear()  # this worker has encoded its texts; the files need the memory
+        return pa.array(permuted(index.to_numpy(), n, key))
+
     return stored.join(F.broadcast(before), "part").select(slot(F.col("before") + F.col("place")).alias("slot"), "tokens", "n_tokens", "doc_ids")
 
 
