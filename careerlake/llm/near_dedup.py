@@ -5,17 +5,19 @@ K smallest hashes.  Similar documents keep mostly the same ones, so inverted
 lists (which documents keep a value?) lead from each document to the others.
 
 Lists of common passages and of large families of copies are long, and pairing
-up their members would grow with the square of their length.  Three exact
+up their members would grow with the square of their length.  These
 arguments keep the work in proportion to the input:
 
+* Similar documents share so many values of their sketches that they still meet
+  if each is listed under its rarer ones only.
 * A document's shingles that no other document has count against every
   similarity.  They bound the sizes that a similar document can have, and rule
   out similar documents altogether once they are more than a quarter.
 * In each list the members are first compared with one *hub*, the member with
   the fewest shingles of its own, typically the original of the family.  Links
   with the hub join the family.
-* Only members that are not joined yet are compared with the rest, within the
-  sizes that are possible.
+* Only members that are not joined yet are compared with the rest, and only if
+  what each has in common with the hub leaves them a chance.
 
 Estimates from the union of two sketches discard pairs far below the
 threshold; what remains is decided on the full sets of shingles.
@@ -28,7 +30,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from careerlake.llm.labelled import LOWER
@@ -84,10 +86,10 @@ def shingle_sets(texts: pa.Array) -> list[np.ndarray]:
         if end - start >= SHINGLE:
             out.append(np.unique(rolled[start:end - SHINGLE + 1]))
         elif end > start:
-            whole = np.uint64(end - start)
+            whole = np.array([end - start], np.uint64)
             for c in code[start:end]:
-                whole = _mix(np.array([whole + c], np.uint64))[0]
-            out.append(np.array([whole], np.uint64))
+                whole = _mix(whole + c)
+            out.append(whole)
         else:
             out.append(np.empty(0, np.uint64))
     return out
@@ -148,14 +150,18 @@ def _estimate_allows(a: str, b: str) -> Column:
     return F.when(F.size(union) < K, _similar(common, F.size(union), common)).otherwise(common > SHARED)
 
 
-def _confirmed(pairs: DataFrame, sketches: DataFrame, sets: DataFrame) -> DataFrame:
-    """Of ``pairs`` (``a, b``) those that are similar on their full sets."""
-    side = lambda df, name, value: df.select(F.col("id").alias(name), F.struct(value).alias(f"_{name}"))
-    likely = pairs.join(side(sketches, "a", "sketch"), "a").join(side(sketches, "b", "sketch"), "b") \
-        .filter(_estimate_allows("_a", "_b")).select("a", "b")
-    common = F.size(F.array_intersect("_a.shingles", "_b.shingles"))
-    return materialise(materialise(likely, "likely").join(side(sets, "a", "shingles"), "a").join(side(sets, "b", "shingles"), "b")
-                       .filter(_similar(common, F.size("_a.shingles"), F.size("_b.shingles"))).select("a", "b"), "links")
+def _in_common(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """``pairs`` (``a, b``) with the number of shingles ``common`` to both and whether they are ``similar``."""
+    side = lambda name: sets.select(F.col("id").alias(name), F.col("shingles").alias(f"_{name}"))
+    both = pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", F.size("_a").alias("n_a"), F.size("_b").alias("n_b"),
+                                                                 F.size(F.array_intersect("_a", "_b")).alias("common"))
+    return both.select("a", "b", "common", _similar(F.col("common"), F.col("n_a"), F.col("n_b")).alias("similar"))
+
+
+def _likely(pairs: DataFrame, sketches: DataFrame) -> DataFrame:
+    """``pairs`` (``a, b``) without those whose sketches are too different."""
+    side = lambda name: sketches.select(F.col("id").alias(name), F.struct("sketch").alias(f"_{name}"))
+    return pairs.join(side("a"), "a").join(side("b"), "b").filter(_estimate_allows("_a", "_b")).select("a", "b")
 
 
 def link_similar(texts: DataFrame, sketches: DataFrame) -> DataFrame:
@@ -166,11 +172,15 @@ def link_similar(texts: DataFrame, sketches: DataFrame) -> DataFrame:
     each is connected through those that are.
     """
     kept = sketches.select("id", F.size("sketch").alias("kept"), F.explode("sketch").alias("value"))
-    shared = kept.groupBy("value").count().filter("count > 1").select("value")
+    shared = kept.groupBy("value").agg(F.count("*").alias("members")).filter("members > 1")
     # Similar documents share more of their sketches than this.
-    enough = F.when(F.col("kept") < K, F.col("kept") * 0.4).otherwise(F.lit(SHARED))
-    postings = materialise(kept.join(shared, "value"), "postings")
-    hopeful = materialise(postings.groupBy("id", "kept").count().filter(F.col("count") > enough).select("id"), "hopeful")
+    enough = F.floor(F.when(F.col("kept") < K, F.col("kept") * 0.4).otherwise(F.lit(SHARED)))
+    # So they still meet if each leaves out that many of its values, the most common ones.
+    of_one = Window.partitionBy("id")
+    postings = kept.join(shared, "value").withColumn("common", F.count("*").over(of_one)) \
+        .withColumn("place", F.row_number().over(of_one.orderBy("members", "value"))).filter(F.col("place") <= F.col("common") - enough)
+    postings = materialise(postings.select("id", "value"), "postings")
+    hopeful = materialise(postings.select("id").distinct(), "hopeful")
     sets = materialise(texts.join(hopeful, "id").select("id", "text").mapInArrow(_full_sets, "id long, shingles array<long>"), "shingles")
 
     # How many of its shingles a document has to itself, and what sizes that leaves to similar ones.
@@ -179,30 +189,39 @@ def link_similar(texts: DataFrame, sketches: DataFrame) -> DataFrame:
     n, own = F.size("shingles"), F.coalesce("alone", F.lit(0))
     bounds = sets.join(alone, "id", "left").select("id", n.alias("n"), own.alias("alone"), F.ceil(n * LINKED[1] / LINKED[0]).alias("least"),
                                                    F.floor((n - own) * LINKED[0] / LINKED[1] - own).alias("most")).filter("least <= most")
-    lists = materialise(postings.select("id", "value").join(materialise(bounds, "bounds"), "id"), "lists")
+    lists = materialise(postings.join(materialise(bounds, "bounds"), "id"), "lists")
 
     # First everyone meets the hub of each of its lists.
     hubs = lists.groupBy("value").agg(F.min(F.struct((F.col("alone") / F.col("n")).alias("own"), "id", "n", "least", "most")).alias("hub"), F.count("*").alias("size")) \
         .filter("size > 1").select("value", "hub")
     hubs = materialise(hubs, "hubs")
     fits = F.col("hub.n").between(F.col("least"), F.col("most")) & F.col("n").between(F.col("hub.least"), F.col("hub.most"))
-    tried = lists.join(hubs, "value").filter(fits & (F.col("id") != F.col("hub.id"))) \
-        .select(F.least("id", "hub.id").alias("a"), F.greatest("id", "hub.id").alias("b")).distinct()
-    links = _confirmed(tried, sketches, sets)
+    tried = lists.join(hubs, "value").filter(fits & (F.col("id") != F.col("hub.id"))).select(F.col("id").alias("a"), F.col("hub.id").alias("b")).distinct()
+    met = materialise(_in_common(tried, sets), "met-hubs")
+    links = met.filter("similar").select("a", "b")
     family = materialise(connected(bounds, links), "families")
 
-    # Then those outside the largest family of a list meet all others that may still matter.
+    # Then those outside the largest family of a list meet all others that may still matter.  What two members
+    # share is either in the hub, or it is neither in the hub nor in one member alone.  That bounds their similarity.
     placed = lists.join(family, "id")
     sizes = placed.groupBy("value", "component").agg(F.count("*").alias("members"))
-    largest = sizes.groupBy("value").agg(F.max(F.struct("members", "component")).alias("top"), F.count("*").alias("families")).filter("families > 1")
-    open_lists = materialise(placed.join(largest.select("value", F.col("top.component").alias("top")), "value"), "open-lists")
-    outside = open_lists.filter("component != top").select("value", F.struct("id", "n", "least", "most", "component").alias("x"))
-    inside = open_lists.select("value", F.struct("id", "n", "least", "most", "component", "top").alias("y"))
-    open_pairs = outside.join(inside, "value").filter(
-        (F.col("x.component") != F.col("y.component")) & F.col("x.n").between(F.col("y.least"), F.col("y.most"))
-        & F.col("y.n").between(F.col("x.least"), F.col("x.most")) & ((F.col("y.component") == F.col("y.top")) | (F.col("x.id") < F.col("y.id")))) \
-        .select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")).distinct()
-    return links.union(_confirmed(open_pairs, sketches, sets))
+    largest = sizes.groupBy("value").agg(F.max(F.struct("members", "component")).alias("top"), F.count("*").alias("families")).filter("families > 1") \
+        .join(hubs, "value").select("value", F.col("top.component").alias("top"), F.col("hub.id").alias("hub"))
+    with_hub = F.coalesce("common", "n")
+    elsewhere = F.when(F.col("id") == F.col("hub"), 0).otherwise(F.col("n") - F.col("alone") - F.coalesce("common", F.lit(0)))
+    values = lists.groupBy("id").agg(F.collect_list("value").alias("values"))
+    member = F.struct("id", "n", "values", (F.col("n") - F.col("alone")).alias("shared"), "component", with_hub.alias("with_hub"), elsewhere.alias("elsewhere"))
+    open_lists = materialise(placed.join(largest, "value").join(met.select(F.col("a").alias("id"), F.col("b").alias("hub"), "common"), ["id", "hub"], "left")
+                             .join(values, "id").select("value", "top", member.alias("x")), "open-lists")
+    outside, inside = open_lists.filter("x.component != top").select("value", "x"), open_lists.select("value", "top", F.col("x").alias("y"))
+    most = F.least(F.least("x.with_hub", "y.with_hub") + F.least("x.elsewhere", "y.elsewhere"), "x.shared", "y.shared")
+    once = (F.col("y.component") == F.col("top")) | (F.col("x.id") < F.col("y.id"))
+    # A pair with several values in common counts in the list of the smallest.
+    first = F.array_min(F.array_intersect("x.values", "y.values")) == F.col("value")
+    open_pairs = outside.join(inside, "value").filter((F.col("x.component") != F.col("y.component")) & once & _similar(most, F.col("x.n"), F.col("y.n")) & first) \
+        .select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b"))
+    likely = materialise(_likely(open_pairs, sketches), "likely")
+    return links.union(_in_common(likely, sets).filter("similar").select("a", "b"))
 
 
 def group_near_duplicates(docs: DataFrame) -> DataFrame:

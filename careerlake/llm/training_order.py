@@ -24,7 +24,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from careerlake.llm.tables import materialise
+from careerlake.llm.tables import batch_rows, materialise
 from careerlake.llm.tokens import vocabulary, word_encoder
 from careerlake.session import checkpoint_dir, load
 
@@ -35,7 +35,7 @@ END_OF_DOCUMENT, PADDING = 2, 0
 KEY = 20_240_229
 ROUNDS = 6
 #: Documents that are encoded at a time.
-BLOCK = 1000
+BLOCK = 500
 
 _SEQUENCES = "part int, place long, tokens binary, n_tokens long, doc_ids array<long>"
 
@@ -112,8 +112,9 @@ def order_sequences(docs: DataFrame, tokenizer: str | None = None, length: int =
     ``word_bpe_49k.json`` in the folder that ``TOKENIZER_DIR`` names.
     """
     words = docs.sparkSession.sparkContext.broadcast(vocabulary(tokenizer))
-    stored = materialise(docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        lambda batches: _stream(batches, words.value, length), _SEQUENCES), "sequences", "zstd")
+    with batch_rows(docs.sparkSession, BLOCK):
+        stored = materialise(docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
+            lambda batches: _stream(batches, words.value, length), _SEQUENCES), "sequences", "zstd")
     sizes = stored.groupBy("part").agg(F.count("*").alias("size"))
     # One row for each input partition.
     before = sizes.select("part", (F.sum("size").over(Window.orderBy("part")) - F.col("size")).alias("before"))
