@@ -8,6 +8,12 @@ others form *zones*, runs of windows with the same anchor.  Equal zones are
 settled at once: all but the first repeat.  Zones that differ go into a suffix
 array, where equal windows are neighbours.
 
+Where many documents share a passage, the zones at its edges differ by what
+each document has next to it, and all have the same anchor.  Such a crowd is cut
+into narrower zones by the anchor's place in the window, which equal windows
+share too, and filed anew under the bytes that all windows of a narrow zone have
+in common.  In the end these are whole windows, so that no crowd remains.
+
 The suffix array is built by grouping.  A suffix belongs to the group of its
 longest Lyndon prefix, which ends where the next smaller suffix starts.  Groups
 are in the order of their prefixes, and within a group suffixes are in the
@@ -19,6 +25,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -29,21 +36,28 @@ from careerlake.llm.tables import materialise
 from careerlake.session import load
 
 WINDOW, ANCHOR = 100, 32
-#: Bytes of zones that share a suffix array, unless one anchor alone has more.
+#: Bytes of zones from which a suffix array takes no further key.
 BLOCK = 1_000_000
+#: Bytes of different zones that may share a key, and in how many neighbouring places narrower zones hold their anchor.
+CROWD, PLACES = 250_000, (8, 1)
 #: UTF-8 has no bytes above 0xF4, so that all can move up by one and leave 0 for the ends of zones.
 _UP = bytes(min(b + 1, 255) for b in range(256))
 
 
-def zones(data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Key, first window and number of windows of each zone of ``data``."""
-    if len(data) < WINDOW:
-        return (np.empty(0, np.int64),) * 3
+def _hashes(data: bytes) -> np.ndarray:
+    """Hash of the ANCHOR bytes that start at each place."""
     h = np.frombuffer(data, np.uint8).astype(np.uint64) + np.uint64(1)
     for i, factor in enumerate((0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB, 0xD6E8FEB86659FD93, 0xA0761D6478BD642F)):
         h = (h[:-(1 << i)] ^ h[:-(1 << i)] >> np.uint64(29)) * np.uint64(factor) + h[1 << i:]
     h = (h ^ h >> np.uint64(32)) * np.uint64(0x9E3779B97F4A7C15)
-    h ^= h >> np.uint64(29)
+    return h ^ h >> np.uint64(29)
+
+
+def zones(data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Key, first window and number of windows of each zone of ``data``."""
+    if len(data) < WINDOW:
+        return (np.empty(0, np.int64),) * 3
+    h = _hashes(data)
     anchor = np.lib.stride_tricks.sliding_window_view(h, WINDOW - ANCHOR + 1).argmin(1)
     anchor += np.arange(len(anchor))
     first = np.flatnonzero(np.diff(anchor, prepend=-1))
@@ -88,6 +102,26 @@ def _anchored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                               pa.ListArray.from_arrays(ends, flat).cast(kind)], ["row", "doc_id", "data", "zones"])
 
 
+def _narrower(batches: Iterator[pa.RecordBatch], places: int) -> Iterator[pa.RecordBatch]:
+    """Cut zones into runs of windows that hold the anchor in one of ``places`` neighbouring places."""
+    room = WINDOW - ANCHOR + 1
+    for batch in batches:
+        for at in range(0, len(batch), 1_000):
+            rows, out = batch.slice(at, 1_000).to_pylist(), []
+            starts = np.cumsum([0, *(len(r["zone"]) for r in rows[:-1])])
+            anchors = _hashes(b"".join(r["zone"] for r in rows))[starts[:, None] + np.arange(room)].argmin(1)
+            for r, anchor in zip(rows, anchors.tolist()):
+                zone = r["zone"]
+                for low in range(0, room, places):
+                    high = min(low + places, room) - 1
+                    first, last = max(anchor - high, 0), min(anchor - low, len(zone) - WINDOW)
+                    if first <= last:
+                        common = hashlib.blake2b(zone[anchor - low:anchor - high + WINDOW], digest_size=8).digest()
+                        out.append((int.from_bytes(common, "little", signed=True), r["row"], r["doc_id"], r["first"] + first, last - first + 1, zone[first:last + WINDOW]))
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), [pa.int64()] * 5 + [pa.binary()])],
+                                             ["key", "row", "doc_id", "first", "windows", "zone"])
+
+
 def _repeats(block: list[tuple[bytes, tuple]]) -> pa.RecordBatch:
     """Windows of these zones (bytes, place of the first occurrence) that occur earlier in another one."""
     text = b"".join(zone.translate(_UP) + b"\0" for zone, _ in block)
@@ -141,6 +175,36 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ("removed", pa.list_(pa.struct([("start", pa.int64()), ("length", pa.int64())])))]))
 
 
+def shared_zones(texts: DataFrame) -> DataFrame:
+    """Zones of ``texts`` (``row, doc_id, data, zones``) whose anchor occurs more than once."""
+    places = texts.select("row", F.explode("zones").alias("zone")).select("row", "zone.*")
+    shared = materialise(places.groupBy("key").count().filter("count > 1").select("key"), "shared-anchors")
+    return materialise(places.join(shared, "key").join(texts.select("row", "doc_id", "data"), "row").select(
+        "key", "row", "doc_id", "first", "windows", F.expr(f"substring(data, int(first) + 1, int(windows) + {WINDOW - 1})").alias("zone")), "shared-zones", "zstd")
+
+
+def settle_equal(found: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Windows that repeat because their zone does, and the zones left to compare: different ones, at most CROWD bytes under a key."""
+    copies, compared = [], []
+    for places in (*PLACES, None):
+        place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row", "first")
+        distinct = materialise(found.groupBy("key", "zone").agg(F.min(place).alias("origin")), "distinct-zones", "zstd")
+        # The join compares digests, so that the zones themselves aren't moved again.
+        digest = F.unhex(F.md5("zone")).alias("digest")
+        copies.append(found.select("key", digest, "row", "first", "windows").join(distinct.select("key", digest, "origin"), ["key", "digest"])
+                      .filter((F.col("row") != F.col("origin.row")) | (F.col("first") != F.col("origin.first"))).select("row", "first", "windows"))
+        several = materialise(distinct.groupBy("key").agg(F.count("*").alias("n"), F.sum(F.length("zone")).alias("bytes")).filter("n > 1").select(
+            "key", (F.col("bytes") > CROWD).alias("crowded")), "compared-keys")
+        left = distinct.join(several, "key").select("key", "crowded", "zone", "origin.doc_id", "origin.row", "origin.first")
+        if places is None or several.filter("crowded").isEmpty():
+            compared.append(left.drop("crowded"))
+            break
+        compared.append(left.filter("not crowded").drop("crowded"))
+        found = materialise(left.filter("crowded").select("zone", "doc_id", "row", "first").mapInArrow(
+            partial(_narrower, places=places), "key long, row long, doc_id long, first long, windows long, zone binary"), "narrower-zones", "zstd")
+    return reduce(DataFrame.union, copies), reduce(DataFrame.union, compared)
+
+
 def remove_repeats(docs: DataFrame) -> DataFrame:
     """Remove every byte of ``docs`` (``doc_id, text``) that a string of WINDOW bytes covers which also starts earlier.
 
@@ -153,19 +217,8 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long"), "text")
     texts = materialise(rows.mapInArrow(
         _anchored, "row long, doc_id long, data binary, zones array<struct<key:long,first:long,windows:long>>"), "zones", "zstd")
-    places = texts.select("row", F.explode("zones").alias("zone")).select("row", "zone.*")
-    shared = materialise(places.groupBy("key").count().filter("count > 1").select("key"), "shared-anchors")
-    found = materialise(places.join(shared, "key").join(texts.select("row", "doc_id", "data"), "row").select(
-        "key", "row", "doc_id", "first", "windows", F.expr(f"substring(data, int(first) + 1, int(windows) + {WINDOW - 1})").alias("zone")), "shared-zones", "zstd")
-    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row", "first")
-    distinct = materialise(found.groupBy("key", "zone").agg(F.min(place).alias("origin")), "distinct-zones", "zstd")
-    # The join compares digests, so that the zones themselves aren't moved again.
-    digest = F.unhex(F.md5("zone")).alias("digest")
-    copies = found.select("key", digest, "row", "first", "windows").join(distinct.select("key", digest, "origin"), ["key", "digest"]).filter((F.col("row") != F.col("origin.row")) | (F.col("first") != F.col("origin.first"))) \
-        .select("row", "first", "windows")
-    several = distinct.groupBy("key").count().filter("count > 1").select("key")
-    compared = distinct.join(several, "key").select("key", "zone", "origin.doc_id", "origin.row", "origin.first") \
-        .repartition("key").sortWithinPartitions("key").mapInArrow(_compared, "row long, first long, windows long")
+    copies, different = settle_equal(shared_zones(texts))
+    compared = different.repartition("key").sortWithinPartitions("key").mapInArrow(_compared, "row long, first long, windows long")
     spans = copies.union(compared).groupBy("row").agg(F.collect_list(F.struct("first", "windows")).alias("spans"))
     return texts.select("row", "doc_id", "data").join(spans, "row", "left").mapInArrow(
         _cut, "row long, doc_id long, n_bytes long, kept binary, kept_sha256 string, removed array<struct<start:long,length:long>>")

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import random
 
+from pyspark.sql import functions as F
+
 from careerlake.llm import repeated_spans
 from careerlake.llm.repeated_spans import WINDOW
 
@@ -50,5 +52,19 @@ def test_removal(spark):
     assert all(r.n_bytes - len(r.kept) == sum(s.length for s in r.removed) for r in got)
 
 
+def test_a_passage_in_many_documents_is_compared_in_small_groups(spark, monkeypatch):
+    monkeypatch.setattr(repeated_spans, "CROWD", 5_000)
+    found = []
+    monkeypatch.setattr(repeated_spans, "settle_equal", lambda zones, settle=repeated_spans.settle_equal: found.append(settle(zones)) or found[-1])
+    rng = random.Random(4)
+    prose = lambda n: "".join(rng.choices("abcdefgh \n", k=n))
+    passage = prose(300)
+    rows = [(i, prose(rng.randint(0, 120)) + passage + prose(rng.randint(0, 120))) for i in range(400)]
+    got = repeated_spans.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.n_bytes, bytes(r.kept)) for r in got) == _expected(rows)
+    groups = found[0][1].groupBy("key").agg(F.sum(F.length("zone")).alias("bytes")).collect()
+    assert groups and max(g.bytes for g in groups) <= 5_000
+
+
 def test_no_documents(spark):
     assert repeated_spans.remove_repeats(spark.createDataFrame([], "doc_id long, text string")).count() == 0
