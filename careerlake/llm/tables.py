@@ -27,6 +27,16 @@ def materialise(df: DataFrame, label: str, compression: str = "snappy") -> DataF
     return spark.read.schema(df.schema).parquet(path)
 
 
+def in_stored_order(stored: DataFrame) -> DataFrame:
+    """Rows of a Parquet table in the order in which Spark wrote them.
+
+    A plain scan deals files out by size.  Their names hold the number of the
+    partition that each came from, which has more than five digits in large tables.
+    """
+    name = F.col("_metadata.file_name")
+    return stored.orderBy(F.regexp_extract(name, r"^part-(\d+)", 1).try_cast("long"), name, F.col("_metadata.row_index"))
+
+
 @contextmanager
 def batch_rows(spark: SparkSession, rows: int) -> Iterator[None]:
     """Hand at most ``rows`` rows at a time to Python in the jobs that run meanwhile; long texts take less memory then."""

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from careerlake.llm import curriculum, exact_dedup, near_dedup, packing, toxicity
-from careerlake.llm.tables import materialise
+from careerlake.llm.tables import in_stored_order, materialise
 from careerlake.session import load
 
 
@@ -34,8 +34,8 @@ def mix(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Token sequences of fixed length."""
-    return packing.pack_documents(docs)
+    """Token sequences of fixed length, numbered in training order."""
+    return packing.pack_documents(in_stored_order(docs))
 
 
 STAGES = [

@@ -5,6 +5,8 @@ from __future__ import annotations
 import os
 import random
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 
 
@@ -22,3 +24,13 @@ def test_all_stages_take_effect(spark, tmp_path):
     clean = {i for i in range(150) if i % 5}
     assert packed <= clean | {200, 201} and not packed & {2, 201} == {2, 201} and not packed & {1, 200} == {1, 200}
     assert len(packed) > 0.7 * len(clean)
+
+
+def test_sequences_follow_the_stored_order(spark, tmp_path):
+    path = os.fspath(tmp_path / "mixed")
+    rows = spark.range(0, 400, 1, 8).withColumnRenamed("id", "doc_id")
+    # Later files are larger, so that a plain scan starts with them.
+    rows.withColumn("text", F.expr("array_join(transform(sequence(0, 10 + doc_id * 4), i -> hex(xxhash64(doc_id, i))), ' ')")).write.parquet(path)
+    packed = corpus_pipeline.pack(spark, spark.read.parquet(path), "").select("sequence_id", "offset", "doc_id", "start").collect()
+    order = [r.doc_id for r in sorted(packed) if r.start == 0]
+    assert order == list(range(400))
