@@ -110,7 +110,9 @@ def _score(texts: pa.Array, model: dict[str, np.ndarray]) -> list[pa.Array]:
     if not model:  # nothing to learn from
         return [pa.array(np.zeros(len(texts))), pa.array([[]] * len(texts), pa.list_(pa.struct([("start", pa.int64()), ("length", pa.int64()), ("score", pa.float64())])))]
     scores, ends, doc_sentences = sentence_scores(texts, model)
-    clean = _segment_sums(np.log1p(-np.minimum(scores, 1 - 1e-12)), doc_sentences)
+    # Only what lies above the score of a sentence without features counts, or else long texts would be toxic by their length.
+    plain = 1 / (1 + np.exp(-model["bias"][0]))
+    clean = _segment_sums(np.log1p(-np.minimum(scores, 1 - 1e-12)) - np.log1p(-plain), doc_sentences)
     starts, text_starts = np.concatenate(([0], ends)), np.concatenate(([0], ends[doc_sentences - 1]))
     bad = np.flatnonzero(scores >= 0.5)
     owner = np.searchsorted(doc_sentences, bad, "right")

@@ -5,6 +5,8 @@ from __future__ import annotations
 import random
 import zlib
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -64,6 +66,14 @@ def test_toxic_documents_and_sentences(corpus):
     assert {r.doc_id for r in left.collect()} == {r.doc_id for r in got if r.score < 0.7}
 
 
+def test_length_alone_is_not_toxic():
+    weights = np.zeros(1 << toxicity.BITS, np.float32)
+    weights[toxicity.sentences(pa.array(["grobbit"]))[0][0]] = 9  # an insult made up for this test
+    texts = pa.array(["Stone. " * 40_000, "Stone. " * 40_000 + "You grobbit!", "Stone."])
+    long, toxic, short = toxicity._score(texts, {"weights": weights, "bias": np.array([-4.0])})[0].to_pylist()
+    assert long < 0.001 and short < 0.001 and toxic > 0.9
+
+
 def test_quality(corpus):
     docs, labels = corpus
     got = quality.score_quality(docs, labels).collect()
