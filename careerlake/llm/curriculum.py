@@ -27,6 +27,8 @@ from careerlake.session import load
 
 #: Documents of one source whose running total is formed in one task.
 DOCS_PER_SLICE = 20_000
+#: Rows with the same id and text that stay together in a source's order.
+ALIKE = 1_000
 
 
 def rotating_schedules(sources: DataFrame) -> DataFrame:
@@ -94,6 +96,16 @@ def _within(part: Column, area: Column) -> Column:
     return part.t + F.when(part.w + root > 0, F.least(2 * area / (part.w + root), part.dt)).otherwise(0.0)
 
 
+def _drawn(docs: DataFrame, seed: int) -> DataFrame:
+    """Store ``docs`` as ``doc`` with their words and a random ``draw``, which many rows with the same id and text don't share."""
+    rows = materialise(docs.select(
+        F.struct("*").alias("doc"), F.monotonically_increasing_id().alias("row"), word_count(F.col("text")).alias("size"),
+        F.xxhash64(F.lit(seed), F.col("doc_id"), F.col("text")).alias("draw")), "mix-documents", "zstd")
+    alike = materialise(rows.groupBy("draw").count().filter(F.col("count") > ALIKE).select(F.col("draw").alias("_alike")), "mix-alike")
+    return rows.join(alike, F.col("draw") == F.col("_alike"), "left").withColumn(
+        "draw", F.when(F.col("_alike").isNull(), F.col("draw")).otherwise(F.xxhash64("draw", "row"))).drop("_alike")
+
+
 def mix_sources(docs: DataFrame, schedules=rotating_schedules, max_repeats: float = 3.0, seed: int = 7) -> DataFrame:
     """Decide for every row of ``docs`` (``doc_id, text, source``) what the mix takes of it and when.
 
@@ -106,12 +118,12 @@ def mix_sources(docs: DataFrame, schedules=rotating_schedules, max_repeats: floa
     Null and empty texts have size 0 and are never taken.  A null source is a
     source like any other.  Repeated rows are separate documents.  At most one
     document per source is taken in part, so each source meets its target to
-    the word.  The order depends on ``doc_id`` and ``seed`` only.
+    the word.  The order depends on ``doc_id``, ``text`` and ``seed`` only; rows that
+    share both are told apart by their place in the table.
     """
-    slices = max(1, math.ceil(docs.count() / DOCS_PER_SLICE))
-    draw = F.xxhash64(F.lit(seed), F.col("doc_id"))
-    rows = docs.select(F.struct("*").alias("doc"), F.col("source").alias("_source"), draw.alias("draw"),
-                       F.pmod(draw, F.lit(slices)).alias("slice"), word_count(F.col("text")).alias("size"))
+    drawn = _drawn(docs, seed)
+    slices = max(1, math.ceil(drawn.count() / DOCS_PER_SLICE))
+    rows = drawn.select("doc", F.col("doc.source").alias("_source"), "row", "draw", F.pmod("draw", F.lit(slices)).alias("slice"), "size")
 
     # One row per source and slice: all that the targets and the slices' offsets need.
     totals = materialise(rows.groupBy(F.col("_source").alias("source"), "slice").agg(F.sum("size").alias("words")), "mix-totals")
@@ -123,7 +135,7 @@ def mix_sources(docs: DataFrame, schedules=rotating_schedules, max_repeats: floa
         "_of", "_slice", "before", "source_size", "target", "area", "parts",
         F.round("target").cast("long").alias("take")), "mix-plan")
 
-    within = Window.partitionBy("_source", "slice").orderBy("draw", "doc.doc_id", "size")
+    within = Window.partitionBy("_source", "slice").orderBy("draw", "row").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     start = F.sum("size").over(within) - F.col("size") + F.col("before")
     out = rows.join(plan, rows["_source"].eqNullSafe(plan["_of"]) & (rows["slice"] == plan["_slice"])) \
         .withColumn("start", start)

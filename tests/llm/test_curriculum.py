@@ -55,6 +55,15 @@ def test_training_order_repeats_documents_as_planned(docs):
     assert sorted((r[0], r[1]) for r in words if r[0]) == [t for t in taken if t[1]]
 
 
+def test_rows_without_an_id_meet_their_target(spark, monkeypatch):
+    monkeypatch.setattr(curriculum, "ALIKE", 50)
+    alike = _docs(spark, [(None, "w w w", s, None, None) for s in "ab" for _ in range(300)])
+    rows = curriculum.mix_sources(alike).select("doc.source", "target", "taken").collect()
+    for s in "ab":
+        assert sum(r.taken for r in rows if r.source == s) == pytest.approx(next(r.target for r in rows if r.source == s), abs=1)
+    assert curriculum._drawn(alike, 7).select("draw").distinct().count() == 600
+
+
 def test_no_documents(spark):
     none = _docs(spark, [])
     assert curriculum.mix_sources(none).count() == 0
