@@ -106,7 +106,7 @@ def _drawn(docs: DataFrame, seed: int) -> DataFrame:
         "draw", F.when(F.col("_alike").isNull(), F.col("draw")).otherwise(F.xxhash64("draw", "row"))).drop("_alike")
 
 
-def mix_sources(docs: DataFrame, schedules=rotating_schedules, max_repeats: float = 3.0, seed: int = 7) -> DataFrame:
+def mix_sources(docs: DataFrame, schedules=rotating_schedules, max_repeats: float = 3.0, seed: int = 7, whole: bool = False) -> DataFrame:
     """Decide for every row of ``docs`` (``doc_id, text, source``) what the mix takes of it and when.
 
     Returns ``doc`` (the row as it came, so extra columns of any name are
@@ -118,7 +118,8 @@ def mix_sources(docs: DataFrame, schedules=rotating_schedules, max_repeats: floa
     Null and empty texts have size 0 and are never taken.  A null source is a
     source like any other.  Repeated rows are separate documents.  At most one
     document per source is taken in part, so each source meets its target to
-    the word.  The order depends on ``doc_id``, ``text`` and ``seed`` only; rows that
+    the word.  With ``whole``, that document is taken whole or not at all,
+    whichever comes nearer to the target.  The order depends on ``doc_id``, ``text`` and ``seed`` only; rows that
     share both are told apart by their place in the table.
     """
     drawn = _drawn(docs, seed)
@@ -142,6 +143,8 @@ def mix_sources(docs: DataFrame, schedules=rotating_schedules, max_repeats: floa
     passes = F.when(F.col("source_size") > 0, F.floor(F.col("take") / F.col("source_size"))).otherwise(0)
     rest = F.col("take") - passes * F.col("source_size")
     partly = F.greatest(F.lit(0), F.least("size", rest - F.col("start")))
+    if whole:
+        partly = F.when(2 * partly >= F.col("size"), F.col("size")).otherwise(0)
     out = out.withColumn("passes", F.when(F.col("size") > 0, passes).otherwise(0)).withColumn("partly", partly)
     repeats = F.col("passes") + (F.col("partly") > 0).cast("long")
     times = F.when(repeats > 0, F.transform(
@@ -155,13 +158,15 @@ def in_training_order(mixed: DataFrame) -> DataFrame:
     """The documents of the mix, one row per repeat, sorted by training time.
 
     Rows have the columns of the documents that went into ``mix_sources``.  A
-    repeat that the target cuts short keeps its first words.
+    repeat that the target cuts short keeps its first words, with the white space
+    between them.
     """
     rows = mixed.select("doc", "last_words", F.size("positions").alias("repeats"), "size",
                         F.posexplode("positions").alias("nth", "position"))
     cut = (F.col("nth") == F.col("repeats") - 1) & (F.col("last_words") < F.col("size"))
-    words = F.filter(F.split("doc.text", r"[\x20\x09-\x0D]+"), lambda w: w != "")
-    text = F.when(cut, F.array_join(F.slice(words, 1, F.greatest(F.col("last_words"), F.lit(1)).cast("int")), " ")).otherwise(F.col("doc.text"))
+    words = F.split("doc.text", r"(?<=[\x20\x09-\x0D])(?=[^\x20\x09-\x0D])")  # each with the white space after it
+    indent = F.col("doc.text").rlike(r"^[\x20\x09-\x0D]").cast("int")
+    text = F.when(cut, F.array_join(F.slice(words, 1, indent + F.greatest(F.col("last_words"), F.lit(1)).cast("int")), "")).otherwise(F.col("doc.text"))
     return rows.withColumn("doc", F.col("doc").withField("text", text)) \
         .orderBy("position", "doc.doc_id", "nth").select("doc.*")
 

@@ -30,7 +30,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, base_dir: str) -> Dat
 
 def mix(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Documents as often as their source's target asks for, in training order."""
-    return curriculum.in_training_order(curriculum.mix_sources(docs))
+    return curriculum.in_training_order(curriculum.mix_sources(docs, whole=True))
 
 
 def pack(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from careerlake.llm import curriculum
 
 
@@ -55,6 +56,17 @@ def test_training_order_repeats_documents_as_planned(docs):
     assert sorted((r[0], r[1]) for r in words if r[0]) == [t for t in taken if t[1]]
 
 
+def test_texts_stay_whole_in_the_pipeline(spark):
+    texts = {i: f"\n w{i}\n\tw" * (5 + i % 7) for i in range(90)}
+    docs = _docs(spark, [(i, t, "abc"[i % 3], None, None) for i, t in texts.items()])
+    mixed = corpus_pipeline.mix(spark, docs, "").collect()
+    assert mixed and all(r.text == texts[r.doc_id] for r in mixed)
+    targets = {r.source: r.target for r in curriculum.mix_sources(docs).select("doc.source", "target").distinct().collect()}
+    for s, target in targets.items():
+        assert abs(sum(len(r.text.split()) for r in mixed if r.source == s) - target) <= 11 + 1
+    assert all(texts[r.doc_id].startswith(r.text) for r in curriculum.in_training_order(curriculum.mix_sources(docs)).collect())
+
+
 def test_rows_without_an_id_meet_their_target(spark, monkeypatch):
     monkeypatch.setattr(curriculum, "ALIKE", 50)
     alike = _docs(spark, [(None, "w w w", s, None, None) for s in "ab" for _ in range(300)])
