@@ -20,19 +20,20 @@ from bisect import bisect_left
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from careerlake.llm.tables import materialise
+from careerlake.llm.tables import batch_rows, materialise
 from careerlake.llm.tokens import vocabulary, word_encoder
 from careerlake.session import load
 
 END_OF_DOCUMENT = 1
 #: The search for a better plan ends after so many steps times the different lengths left at each; at a step, it tries so many fillings.
 MOST_WORK, MOST_FILLINGS = 100_000, 8
+#: Documents that a task encodes at a time.
+BATCH = 500
 #: With so many pieces or fewer, sequences are filled one by one instead of all that can be filled alike.
 ONE_BY_ONE = 60
 
@@ -167,12 +168,12 @@ def plan_sequences(counts: dict[int, int], length: int) -> list[Group]:
     return best
 
 
-def _cut(batches: Iterator[pa.RecordBatch], words: str, length: int, rows: int) -> Iterator[pa.RecordBatch]:
+def _cut(batches: Iterator[pa.RecordBatch], words: str, length: int) -> Iterator[pa.RecordBatch]:
     encoder, part = word_encoder(words), TaskContext.get().partitionId()
     seen = np.zeros(length + 1, np.int64)
     for batch in batches:
-        for at in range(0, len(batch), rows):
-            docs = batch.slice(at, rows)
+        for at in range(0, len(batch), BATCH):
+            docs = batch.slice(at, BATCH)
             ids, ends = encoder.encode(docs.column("text"))
             ids, ends = np.insert(ids, ends, END_OF_DOCUMENT), ends + np.arange(1, len(ends) + 1)
             sizes = np.diff(ends, prepend=0)
@@ -194,7 +195,7 @@ def _cut(batches: Iterator[pa.RecordBatch], words: str, length: int, rows: int)
                 pa.array(np.full(len(owner), part)), pa.array(nth)], ["doc_id", "piece", "start", "length", "tokens", "part", "nth"])
 
 
-def cut_documents(docs: DataFrame, tokenizer: str | None = None, length: int = 4096, rows: int = 500) -> DataFrame:
+def cut_documents(docs: DataFrame, tokenizer: str | None = None, length: int = 4096) -> DataFrame:
     """Token pieces of ``docs`` (``doc_id, text``): one for each document that fits into ``length`` tokens, several for longer ones.
 
     Returns ``doc_id``, ``piece`` (from 0), ``start`` (tokens of the document
@@ -206,7 +207,7 @@ def cut_documents(docs: DataFrame, tokenizer: str | None = None, length: int = 4
     """
     words = docs.sparkSession.sparkContext.broadcast(vocabulary(tokenizer))
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        lambda batches: _cut(batches, words.value, length, rows),
+        lambda batches: _cut(batches, words.value, length),
         "doc_id long, piece long, start long, length long, tokens binary, part long, nth long")
 
 
@@ -241,13 +242,14 @@ def fill_sequences(pieces: DataFrame, length: int = 4096) -> DataFrame:
     first = np.zeros(length + 1, np.int64)
     first[list(shorter)] = list(shorter.values())
 
-    @F.pandas_udf("sequence_id long, offset long")
-    def seat(size: pd.Series, rank: pd.Series) -> pd.DataFrame:
+    @F.arrow_udf("sequence_id long, offset long")
+    def seat(size: pa.Array, rank: pa.Array) -> pa.Array:
         starts, each, sequence, offset, _ = seats.value
-        number = first[size.to_numpy()] + rank.to_numpy()
+        size = size.to_numpy()
+        number = first[size] + rank.to_numpy()
         run = np.searchsorted(starts, number, "right") - 1
         turn = number - starts[run]
-        return pd.DataFrame({"sequence_id": sequence[run] + turn // each[run], "offset": offset[run] + turn % each[run] * size.to_numpy()})
+        return pa.StructArray.from_arrays([pa.array(sequence[run] + turn // each[run]), pa.array(offset[run] + turn % each[run] * size)], ["sequence_id", "offset"])
 
     earlier = F.sum("pieces").over(Window.partitionBy("length").orderBy("part").rowsBetween(Window.unboundedPreceding, -1))
     before = per_part.select("part", "length", F.coalesce(earlier, F.lit(0)).alias("before"))
@@ -257,11 +259,15 @@ def fill_sequences(pieces: DataFrame, length: int = 4096) -> DataFrame:
 
 def pack_documents(docs: DataFrame, tokenizer: str | None = None, length: int = 4096) -> DataFrame:
     """Pieces of ``docs`` as in ``cut_documents``, with their ``sequence_id`` and ``offset``; sequences are filled without gaps from 0."""
-    return fill_sequences(materialise(cut_documents(docs, tokenizer, length), "pieces", "zstd"), length)
+    with batch_rows(docs.sparkSession, BATCH):
+        pieces = materialise(cut_documents(docs, tokenizer, length), "pieces", "zstd")
+    return fill_sequences(pieces, length)
 
 
 def run_fill_sequences(spark: SparkSession, base_dir: str) -> DataFrame:
     """All documents in as few sequences of 4096 tokens as possible, with checksums instead of the tokens."""
     pieces = cut_documents(load(spark, base_dir, "documents"))
     digests = pieces.select("doc_id", "piece", "start", "length", F.crc32("tokens").alias("ids_crc32"), "part", "nth")
-    return fill_sequences(materialise(digests, "pieces"))
+    with batch_rows(spark, BATCH):
+        stored = materialise(digests, "pieces")
+    return fill_sequences(stored)

@@ -16,7 +16,7 @@ from tokenizers import Tokenizer
 #: ASCII marks that never join with a letter before them; the apostrophe can.
 _MARKS = "".join(chr(c) for c in range(33, 127) if not chr(c).isalnum() and chr(c) != "'")
 #: Words that are kept encoded; the first ones are the frequent ones.
-_MOST_WORDS = 300_000
+_MOST_WORDS = 100_000
 
 
 def vocabulary(path: str | None = None) -> str:

@@ -24,6 +24,8 @@ from careerlake.session import load
 GRAM, BITS = 5, 20
 #: Documents that the model is fitted on at most, features that it picks, and steps of fitting.
 MOST_DOCUMENTS, FEATURES, STEPS = 6_000, 2_000, 300
+#: Documents whose sequences the fit holds at a time.
+AT_A_TIME = 250
 #: Documents score at least this to count as toxic.
 TOXIC = 0.7
 
@@ -50,13 +52,15 @@ def _segment_sums(values: np.ndarray, ends: np.ndarray) -> np.ndarray:
 
 def fit(texts: pa.Array, labels: np.ndarray) -> dict[str, np.ndarray]:
     """Weights of the hashed sequences and the bias."""
-    grams, sentence_ends, doc_sentences = sentences(texts)
-    doc_of = np.repeat(np.arange(len(labels)), np.diff(np.concatenate(([0], sentence_ends))[np.concatenate(([0], doc_sentences))]))
-    size = 1 << BITS
-    once = np.unique(doc_of.astype(np.int64) * size + grams)
-    present, owner = once % size, once // size
-    toxic = np.bincount(present, labels[owner], size)
-    other = np.bincount(present, 1 - labels[owner], size)
+    size, parts = 1 << BITS, range(0, len(texts), AT_A_TIME)
+    toxic, other = np.zeros(size), np.zeros(size)
+    for start in parts:
+        grams, sentence_ends, doc_sentences = sentences(texts[start:start + AT_A_TIME])
+        doc_ends = np.concatenate(([0], sentence_ends))[doc_sentences]
+        once = np.unique(np.repeat(np.arange(start, start + len(doc_ends)), np.diff(doc_ends, prepend=0)) * size + grams)
+        present, owner = once % size, once // size
+        toxic += np.bincount(present, labels[owner], size)
+        other += np.bincount(present, 1 - labels[owner], size)
     n_toxic, n_other = max(1.0, labels.sum()), max(1.0, (1 - labels).sum())
     # How far a sequence's share of toxic documents lies above that of others, in standard errors.
     share = (toxic + other) / (n_toxic + n_other)
@@ -66,9 +70,15 @@ def fit(texts: pa.Array, labels: np.ndarray) -> dict[str, np.ndarray]:
 
     place = np.full(size, -1)
     place[chosen] = np.arange(len(chosen))
-    at = np.flatnonzero(place[grams] >= 0)
-    sentence = np.searchsorted(sentence_ends, at, "right")
-    pairs = np.unique(sentence * max(1, len(chosen)) + place[grams[at]])
+    found, doc_sentences = [], np.empty(0, np.int64)
+    for start in parts:
+        grams, sentence_ends, ends = sentences(texts[start:start + AT_A_TIME])
+        before = doc_sentences[-1] if start else 0
+        at = np.flatnonzero(place[grams] >= 0)
+        sentence = np.searchsorted(sentence_ends, at, "right") + before
+        found.append(np.unique(sentence * max(1, len(chosen)) + place[grams[at]]))
+        doc_sentences = np.concatenate((doc_sentences, ends + before))
+    pairs = np.concatenate(found)
     sentence, feature = pairs // max(1, len(chosen)), pairs % max(1, len(chosen))
     # Sentences without a feature all score the bias, so that their number is enough.
     marked, sentence = np.unique(sentence, return_inverse=True)
