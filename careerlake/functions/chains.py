@@ -6,9 +6,11 @@ done with joins instead:
 
 * :func:`chain_positions` -- pointer jumping: every node learns the head of
   its chain and its distance from it in ``O(log length)`` self-joins;
-* :func:`walk_up` -- a level-synchronous walk from many start nodes along
-  parent pointers, one join per level, stopping at missing parents and at
-  repeats (so cycles end).
+* :func:`ancestors` -- all ancestors of many start nodes.  Tables of each
+  node's 1st, 2nd, 4th, 8th ... ancestor double the known part of every path in
+  each round, so the rounds grow with the logarithm of the depth;
+* :func:`walk_up` -- the same for paths that run into a cycle: one join per
+  level, stopping at missing parents and at repeats.
 
 Each round is checkpointed into the session's checkpoint folder to keep
 the lineage short.
@@ -75,3 +77,26 @@ def walk_up(starts: DataFrame, parents: DataFrame, max_steps: int | None = None)
         visited = _cut(visited.unionByName(nxt))
         frontier = nxt
     return visited.select("start_id", "step", "node")
+
+
+def ancestors(starts: DataFrame, parents: DataFrame) -> DataFrame:
+    """Every start with its ancestors, in as many rounds as the longest path's length has binary digits.
+
+    Takes and returns what :func:`walk_up` does, with the same result.
+    """
+    known = _cut(parents.select("id", "parent"))
+    nodes = known.count()
+    lifts = [_cut(known.join(known.select(F.col("id").alias("parent")), "parent", "left_semi").select("id", F.col("parent").alias("up")))]
+    while not lifts[-1].isEmpty() and 1 << len(lifts) - 1 <= nodes:
+        further = lifts[-1].select(F.col("id").alias("up"), F.col("up").alias("further"))
+        lifts.append(_cut(lifts[-1].join(further, "up").select("id", F.col("further").alias("up"))))
+    path = starts.select("start_id", F.col("start_id").alias("node"), F.lit(0).alias("step")).join(known.select(F.col("id").alias("node")), "node", "left_semi")
+    # Only a path that meets a cycle is longer than there are nodes.
+    endless = lifts.pop().select(F.col("id").alias("start_id"))
+    circling = None if endless.isEmpty() else walk_up(_cut(starts.join(endless, "start_id", "left_semi")), known)
+    path = path if circling is None else path.join(endless, "start_id", "left_anti")
+    for exponent, lift in enumerate(lifts):
+        ahead = path.join(lift.withColumnRenamed("id", "node"), "node").select("start_id", F.col("up").alias("node"), (F.col("step") + (1 << exponent)).alias("step"))
+        path = _cut(path.select("start_id", "node", "step").unionByName(ahead))
+    path = path.select("start_id", "step", "node")
+    return path if circling is None else path.unionByName(circling)

@@ -83,17 +83,18 @@ def url_host(url) -> Column:
     authority = F.regexp_extract(u, "^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]*)", 1)
     scheme = F.lower(F.substring_index(u, "://", 1))
     hostport = F.regexp_replace(authority, "^[^@]*@", "")
-    host = F.lower(F.substring_index(hostport, ":", 1))
-    has_port = hostport.contains(":")
-    port = F.when(has_port, F.substring_index(hostport, ":", -1)).otherwise(F.lit(""))
+    # An IPv6 address stands in brackets, as it has colons of its own.
+    address = F.regexp_extract(hostport, r"^\[[0-9A-Fa-f:.]+\]", 0)
+    name = F.when(address != "", address).otherwise(F.substring_index(hostport, ":", 1))
+    host, tail = F.lower(name), F.substr(hostport, F.length(name) + 1)
+    port = F.substr(tail, F.lit(2))
     default_port = F.coalesce(
         F.create_map(*[x for kv in DEFAULT_PORTS.items() for x in map(F.lit, kv)])[scheme],
         F.lit(""))
     port_norm = F.regexp_replace(port, "^0+(?=[0-9])", "")
     full = F.when((port_norm == "") | (port_norm == default_port), host) \
         .otherwise(F.concat(host, F.lit(":"), port_norm))
-    ok = (host != "") & ~host.rlike("\\s") \
-        & (~has_port | port.rlike("^[0-9]*$")) & (F.size(F.split(hostport, ":")) <= 2)
+    ok = (host != "") & ~host.rlike("\\s") & tail.rlike(r"^(:[0-9]*)?\z")
     return F.when(ok, full)
 
 

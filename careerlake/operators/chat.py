@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..functions.chains import chain_positions, walk_up
+from ..functions.chains import ancestors, chain_positions
 from ..functions.ranking import group_row_number, running_max_before, top_k_per_group
 from ..session import load
 
@@ -98,7 +98,7 @@ def chat_ancestor_path(messages: DataFrame) -> DataFrame:
     m = messages.select("id", F.col("parent_message_id").alias("parent"))
     leaves = m.join(m.select(F.col("parent").alias("id")).filter(F.col("id").isNotNull()), "id", "left_anti") \
         .select(F.col("id").alias("start_id"))
-    walk = walk_up(leaves, m)
+    walk = ancestors(leaves, m)
     last = walk.groupBy("start_id").agg(F.max("step").alias("_top"))
     out = walk.join(last, "start_id")
     return out.select(F.col("start_id").alias("target_id"), (F.col("_top") - F.col("step")).cast("int").alias("depth"),

@@ -23,7 +23,7 @@ KEY = ["provider", "account_key", "external_message_id"]
 
 def current_messages(spark: SparkSession, state: str, before: int | None = None) -> DataFrame | None:
     root = os.path.join(state, "messages")
-    if not sinks.has_batches(root):
+    if not sinks.has_batches(spark, root):
         return None
     rows = spark.read.parquet(root)
     if before is not None:
