@@ -189,7 +189,12 @@ def link_similar(texts: DataFrame, sketches: DataFrame) -> DataFrame:
     n, own = F.size("shingles"), F.coalesce("alone", F.lit(0))
     bounds = sets.join(alone, "id", "left").select("id", n.alias("n"), own.alias("alone"), F.ceil(n * LINKED[1] / LINKED[0]).alias("least"),
                                                    F.floor((n - own) * LINKED[0] / LINKED[1] - own).alias("most")).filter("least <= most")
-    lists = materialise(postings.join(materialise(bounds, "bounds"), "id"), "lists")
+    bounds = materialise(bounds, "bounds")
+    # In its list, a document meets others with at least so many shingles of their own.  Pages that have no more than
+    # a template in common leave here, before they are compared.
+    listed = postings.join(bounds, "id")
+    others = listed.groupBy("value").agg(F.min("alone").alias("others"), F.count("*").alias("members")).filter("members > 1").select("value", "others")
+    lists = materialise(listed.join(others, "value").filter(LINKED[0] * (F.col("n") - F.col("alone")) >= LINKED[1] * (F.col("n") + F.col("others"))).drop("others"), "lists")
 
     # First everyone meets the hub of each of its lists.
     hubs = lists.groupBy("value").agg(F.min(F.struct((F.col("alone") / F.col("n")).alias("own"), "id", "n", "least", "most")).alias("hub"), F.count("*").alias("size")) \
@@ -262,4 +267,5 @@ def drop_near_duplicates(docs: DataFrame) -> DataFrame:
 
 def run_group_near_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
     """Groups of near-duplicates among all documents."""
-    return group_near_duplicates(load(spark, base_dir, "documents").select("doc_id", "text")).drop("row")
+    groups = group_near_duplicates(load(spark, base_dir, "documents").select("doc_id", "text"))
+    return groups.select("doc_id", "n_shingles", "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"))

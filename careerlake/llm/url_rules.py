@@ -3,8 +3,10 @@
 URLs that curated rules already judge serve as labelled examples.  FP-growth
 finds which combinations of URL tokens (host labels, path words, query keys)
 go with *block* or *allow*; combinations with enough support and confidence
-become rules.  Every mined rule is filed under one token, so a URL is compared
-only with rules that it shares that token with.
+become rules.  Tokens that always come together, such as the fixed words of a
+site's paths, count as one, as their combinations would double with each token.
+Every mined rule is filed under one token, so a URL is compared only with rules
+that it shares that token with.
 """
 
 from __future__ import annotations
@@ -59,6 +61,20 @@ def url_tokens(url: Column, host: Column, path: Column) -> Column:
     return F.array_sort(F.array_distinct(F.when(host == "", F.array().cast("array<string>")).otherwise(tagged)))
 
 
+def least_support(examples: DataFrame, min_support: float, min_examples: int = 20) -> float:
+    """Share of the examples that a rule needs."""
+    return min(1.0, max(min_support, min_examples / max(1, examples.count())))
+
+
+def merge_tokens(baskets: DataFrame, examples: DataFrame, least: float) -> DataFrame:
+    """``baskets`` (``tokens``) with ``items``: their tokens in at least ``least`` of the ``examples``, those that the same examples have as one."""
+    numbered = examples.withColumn("example", F.monotonically_increasing_id()).select("example", F.explode("tokens").alias("token"))
+    seen_in = numbered.groupBy("token").agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("example")).alias("a"), F.bit_xor(F.xxhash64(F.lit(1), "example")).alias("b")) \
+        .filter(F.col("n") >= least)
+    named = materialise(seen_in.withColumn("item", F.min("token").over(Window.partitionBy("n", "a", "b"))).select("token", "item"), "url-items")
+    return baskets.select("tokens", F.explode("tokens").alias("token")).join(named, "token").groupBy("tokens").agg(F.array_sort(F.collect_set("item")).alias("items"))
+
+
 def mine_rules(examples: DataFrame, min_support: float = 0.02, min_confidence: float = 0.8, min_examples: int = 20) -> DataFrame:
     """Mine ``tokens, verdict, confidence, support`` from ``examples`` (``tokens, verdict``).
 
@@ -66,7 +82,7 @@ def mine_rules(examples: DataFrame, min_support: float = 0.02, min_confidence: f
     of them.  One that a shorter rule with at least its confidence implies is
     left out.
     """
-    min_support = min(1.0, max(min_support, min_examples / max(1, examples.count())))
+    min_support = least_support(examples, min_support, min_examples)
     items = examples.select(F.array_append("tokens", F.concat(F.lit(LABEL), F.col("verdict"))).alias("items"))
     model = FPGrowth(itemsCol="items", minSupport=min_support, minConfidence=min_confidence).fit(items)
     rules = materialise(model.associationRules.filter(F.col("consequent")[0].startswith(LABEL) & ~F.exists(
@@ -111,10 +127,13 @@ def judge_urls(pages: DataFrame, rules: list[tuple[str, str, str]] = CURATED, mi
     seen = pages.select("page_id", "url", host.alias("host"), path.alias("path"))
     seen = materialise(seen.select("page_id", "host", "path", curated_rule(F.col("host"), F.col("path"), rules).alias("curated"),
                                    url_tokens(F.col("url"), F.col("host"), F.col("path")).alias("tokens")), "urls")
-    examples = seen.filter("curated is not null").select("tokens", "curated.verdict")
+    labelled = seen.filter("curated is not null").select("tokens", "curated.verdict")
+    least = least_support(labelled, min_support) * labelled.count()
+    merged = materialise(merge_tokens(seen.select("tokens").distinct(), labelled, least), "url-baskets")
+    examples = materialise(labelled.join(merged, "tokens", "left").select(F.coalesce("items", F.array().cast("array<string>")).alias("tokens"), "verdict"), "url-examples")
     mined = mine_rules(examples, min_support, min_confidence)
-    baskets = seen.filter("curated is null").select("tokens").distinct()
-    verdicts = materialise(match_rules(baskets, mined, examples), "url-verdicts").withColumnRenamed("tokens", "_tokens")
+    verdicts = match_rules(merged.select(F.col("items").alias("tokens")).distinct(), mined, examples).withColumnRenamed("tokens", "items")
+    verdicts = materialise(merged.join(verdicts, "items").select(F.col("tokens").alias("_tokens"), "mined"), "url-verdicts")
     return seen.join(verdicts, F.col("curated").isNull() & (F.col("tokens") == F.col("_tokens")), "left").select(
         "page_id", "host", "path", "curated.rule", F.coalesce("curated.verdict", "mined.verdict", F.lit(default)).alias("verdict"),
         "mined.confidence")

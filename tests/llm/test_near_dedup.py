@@ -71,3 +71,30 @@ def test_groups(spark, rows):
 def test_no_documents(spark):
     assert near_dedup.group_near_duplicates(spark.createDataFrame([], "doc_id long, text string")).count() == 0
     assert near_dedup.group_near_duplicates(spark.createDataFrame([(None, None), (1, "")], "doc_id long, text string")).count() == 2
+
+
+def test_pages_with_one_template_are_not_compared(spark, monkeypatch):
+    rng = random.Random(5)
+    word = lambda: "".join(rng.choices("abcdefghij", k=8))
+    template = " ".join(word() for _ in range(400))
+    texts = [template + " " + " ".join(word() for _ in range(100)) for _ in range(3000)] + [f"{word()} {word()} {word()} {template}"] * 2
+    texts.append(texts[7] + " more")
+    compared = []
+    counting = near_dedup._in_common
+    monkeypatch.setattr(near_dedup, "_in_common", lambda pairs, sets: compared.append(pairs.count()) or counting(pairs, sets))
+    got = {r.doc_id: r.component_id for r in near_dedup.group_near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
+    assert {i: c for i, c in got.items() if i != c} == _linked(texts)
+    assert sum(compared) < 20_000
+
+
+def _linked(texts):
+    """Groups, where all but the last three texts are known to be alike or not only through those."""
+    sets = [_shingles(t) for t in texts]
+    near = lambda a, b: 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b])
+    group = list(range(len(texts)))
+    for b in range(len(texts) - 3, len(texts)):
+        for a in range(len(texts)):
+            if a != b and near(a, b):
+                old, new = max(group[a], group[b]), min(group[a], group[b])
+                group = [new if g == old else g for g in group]
+    return {i: g for i, g in enumerate(group) if i != g}
