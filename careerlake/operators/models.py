@@ -15,7 +15,7 @@ import time
 from collections.abc import Callable
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import jsonvals as J
@@ -25,13 +25,36 @@ from .triage import FALLBACK_REASON, keyword_score_column
 DEFAULT_AS_OF = dt.datetime(2026, 1, 1, 0, 0, 0)
 
 
-def _repair_json(c):
-    c = F.regexp_replace(c, "(?s)/\\*.*?\\*/", "")
-    c = F.regexp_replace(c, "(?m)(^|[^:\"'])//[^\\n]*", "$1")
-    c = F.regexp_replace(c, ",\\s*([}\\]])", "$1")
-    c = F.regexp_replace(c, "'", "\"")
-    c = F.regexp_replace(c, "([{,]\\s*)([A-Za-z_][A-Za-z0-9_]*)\\s*:", "$1\"$2\":")
-    return F.regexp_replace(c, "[\\x00-\\x1f]", " ")
+#: What a sloppy JSON text consists of.  A quote ends a single-quoted string only where a value may end.
+#: A comma before a closing bracket and a bare word before a colon are one token with it.
+TOKEN = r"""(?s)"(?:[^"\\]|\\.)*"|'(?:[^'\\]|\\.|'(?!\s*(?:[,:}\]]|\z)))*'|/\*.*?\*/|//[^\n]*|,\s*[}\]]|[{}\[\],:]|[^\s"'{}\[\],:/]+(?:\s*:)?"""
+WORDS = {"true": "true", "false": "false", "null": "null", "none": "null", "undefined": "null", "nan": "null"}
+
+
+def _quoted(content: Column) -> Column:
+    """A JSON string of ``content``, which may hold plain quotes and line breaks."""
+    content = F.regexp_replace(content, r"(?s)\\'", "'")
+    content = F.regexp_replace(content, r'(?s)(\\.)|"', r'$1\\"')  # a quote gets a backslash; what has one gets another quote, taken back next
+    content = F.regexp_replace(content, r'(?s)(\\[^"])\\"', "$1")
+    return F.concat(F.lit('"'), content, F.lit('"'))
+
+
+def mend_json(text: Column) -> Column:
+    """Valid JSON of an object written with comments, single quotes, bare words, Python's constants or commas too many.
+
+    The text is split into tokens first, so what stands inside strings stays.
+    """
+    def token(t: Column) -> Column:
+        word = F.lower(t)
+        constant = F.lit(None).cast("string")
+        for name, value in WORDS.items():
+            constant = F.when(word == name, value).otherwise(constant)
+        return F.when(t.startswith('"') | t.rlike(r"^([{}\[\]:]|-?(0|[1-9]\d*)(\.\d+)?([eE][+-]?\d+)?)\z"), t).when(t.startswith(","), F.right(t, F.lit(1))) \
+            .when(t.startswith("'"), _quoted(F.substr(t, F.lit(2), F.length(t) - 2))) \
+            .when(t.endswith(":"), F.concat(_quoted(F.regexp_replace(t, r"\s*:\z", "")), F.lit(":"))).otherwise(F.coalesce(constant, _quoted(t)))
+
+    tokens = F.filter(F.regexp_extract_all(text, F.lit(TOKEN), F.lit(0)), lambda t: ~t.startswith("//") & ~t.startswith("/*"))
+    return F.regexp_replace(F.array_join(F.transform(tokens, token), " "), r"[\x00-\x1F]", " ")
 
 
 def parse_model_responses(replies: DataFrame, repair: bool = False) -> DataFrame:
@@ -42,7 +65,7 @@ def parse_model_responses(replies: DataFrame, repair: bool = False) -> DataFrame
     r = replies.select("id", body.alias("_body"), text.alias("_text"))
     r = r.withColumn("_v", F.try_parse_json(F.when(F.col("_body") != "", F.col("_body"))))
     if repair:
-        r = r.withColumn("_v2", F.try_parse_json(F.when(F.col("_body") != "", _repair_json(F.col("_body")))))
+        r = r.withColumn("_v2", F.try_parse_json(F.when(F.col("_body") != "", mend_json(F.col("_body")))))
     else:
         r = r.withColumn("_v2", F.lit(None).cast("variant"))
     is_obj = F.coalesce(F.schema_of_variant("_v"), F.lit("")).startswith("OBJECT")

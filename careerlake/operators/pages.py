@@ -1,15 +1,14 @@
 """Fetched job pages: description backfill and page-content extraction.
 
 ``backfill_descriptions`` is all native regex work inside the JVM.
-``extract_page_content`` needs element-level structure (remove navigation
-and ads by tag, role or class; take the first content container), so each
-page goes through a small standard-library HTML tree builder in an
-Arrow-batched pandas UDF; Spark partitions the pages across executors.
+``extract_page_content`` finds a page's main text by how dense its blocks of
+text are, whatever names a site gives its elements.  Each page goes through the
+standard library's HTML parser in an Arrow-batched pandas UDF; Spark partitions
+the pages across executors.
 """
 
 from __future__ import annotations
 
-import re
 from html.parser import HTMLParser
 
 import pandas as pd
@@ -57,138 +56,84 @@ def backfill_descriptions(jobs: DataFrame, pages: DataFrame) -> DataFrame:
 
 # ------------------------------------------------------------ page content
 
-VOID_TAGS = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source",
-             "track", "wbr"}
-REMOVED_TAGS = {"script", "style", "nav", "header", "footer", "aside", "iframe", "noscript"}
-REMOVED_ROLES = {"navigation", "banner", "contentinfo"}
-REMOVED_CLASSES = {"nav", "navbar", "header", "footer", "sidebar", "menu", "cookie", "popup", "modal", "ad",
-                   "advertisement"}
-CONTENT_TAGS = {"main", "article"}
-CONTENT_CLASSES = {"job-description", "job-details", "job-content", "vacancy-description"}
-CONTENT_IDS = {"job-description", "job-details", "job-content"}
-CONTENT_CLASS_PARTS = ["job-desc", "jobDesc", "vacancy", "posting"]
-CONTENT_LIMIT = 50000
+#: Elements whose text is never shown, and those that stand in a line with the text around them.
+HIDDEN = {"script", "style", "noscript", "template", "svg"}
+INLINE = {"a", "abbr", "b", "code", "em", "font", "i", "mark", "small", "span", "strong", "sub", "sup", "u", "wbr"}
+#: Characters of text that a block needs to count as content; linked ones count against it.
+BLOCK_COST = 25
+CONTENT_LIMIT = 50_000
+#: What pages say about themselves, by the names that they use for it.
+ABOUT = {"title": "Title", "og:title": "Title", "og:site_name": "Site", "author": "Author", "description": "Summary", "og:description": "Summary"}
 
 
-class _Node:
-    __slots__ = ("tag", "attrs", "children", "parent")
-
-    def __init__(self, tag, attrs, parent):
-        self.tag, self.attrs, self.children, self.parent = tag, attrs, [], parent
-
-
-class _TreeBuilder(HTMLParser):
-    """Lenient HTML -> element tree (unclosed tags close with their parent)."""
+class _Blocks(HTMLParser):
+    """A page as blocks of text, each with the number of its characters that are links."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.root = _Node("#root", {}, None)
-        self.cur = self.root
+        self.blocks, self.about = [], {}
+        self.words, self.linked, self.inside = [], 0, []
 
-    def handle_starttag(self, tag, attrs):
-        node = _Node(tag, {k: (v or "") for k, v in attrs}, self.cur)
-        self.cur.children.append(node)
-        if tag not in VOID_TAGS:
-            self.cur = node
+    def end_block(self):
+        text = " ".join("".join(self.words).split())
+        if text:
+            self.blocks.append((text, self.linked))
+        self.words, self.linked = [], 0
 
-    def handle_startendtag(self, tag, attrs):
-        self.cur.children.append(_Node(tag, {k: (v or "") for k, v in attrs}, self.cur))
+    def handle_starttag(self, tag, attrs):
+        named = dict(attrs)
+        if tag == "meta":
+            self.about.setdefault((named.get("property") or named.get("name") or "").lower(), named.get("content") or "")
+        if tag in HIDDEN or tag in ("a", "title"):
+            self.inside.append(tag)
+        if tag not in INLINE:
+            self.end_block()
 
     def handle_endtag(self, tag):
-        n = self.cur
-        while n is not None and n.tag != tag:
-            n = n.parent
-        if n is not None and n.parent is not None:
-            self.cur = n.parent
+        if tag in self.inside:  # ends what was left open in it, too
+            del self.inside[len(self.inside) - 1 - self.inside[::-1].index(tag):]
+        if tag not in INLINE:
+            self.end_block()
 
     def handle_data(self, data):
-        self.cur.children.append(data)
-
-
-def _classes(node):
-    return node.attrs.get("class", "").split()
-
-
-def _removed(node):
-    return (node.tag in REMOVED_TAGS or node.attrs.get("role") in REMOVED_ROLES
-            or any(c in REMOVED_CLASSES for c in _classes(node)))
-
-
-def _is_content(node):
-    cls = node.attrs.get("class", "")
-    return (node.tag in CONTENT_TAGS or node.attrs.get("role") == "main"
-            or any(c in CONTENT_CLASSES for c in _classes(node)) or node.attrs.get("id") in CONTENT_IDS
-            or any(part in cls for part in CONTENT_CLASS_PARTS))
-
+        if "title" in self.inside:
+            self.about["title"] = self.about.get("title", "") + data
+        elif not HIDDEN.intersection(self.inside):
+            self.words.append(data)
+            self.linked += len(data.strip()) if "a" in self.inside else 0
 
-def _text(node):
-    out, stack = [], [node]
-    while stack:
-        n = stack.pop()
-        if isinstance(n, str):
-            out.append(n)
-        else:
-            stack.extend(reversed(n.children))
-    return "".join(out)
 
+def main_blocks(blocks: list[tuple[str, int]]) -> list[str]:
+    """The run of blocks with the most text of its own.
 
-def _find(node, pred):
-    stack = [node]
-    while stack:
-        n = stack.pop()
-        if isinstance(n, str):
-            continue
-        if n is not node and pred(n):
-            return n
-        stack.extend(reversed(n.children))
-    return None
+    Menus, notices and footers are short or made of links, so they lower the sum
+    of a run that would take them in.  A page without any longer text is kept whole.
+    """
+    best, span, total, start = 0, (0, len(blocks)), 0, 0
+    for i, (text, linked) in enumerate(blocks):
+        if total <= 0:
+            total, start = 0, i
+        total += len(text) - 2 * linked - BLOCK_COST
+        if total > best:
+            best, span = total, (start, i + 1)
+    return [text for text, _ in blocks[slice(*span)]]
 
 
 def page_content(html: str | None) -> str | None:
-    """Labelled metadata header plus the main content text of a page."""
+    """What a page says about itself, one labelled line each, and its main text, one line per block."""
     if html is None:
         return None
-    b = _TreeBuilder()
-    try:
-        b.feed(html)
-        b.close()
-    except (AssertionError, ValueError):
-        pass
-    root = b.root
-
-    def meta(attr, value):
-        n = _find(root, lambda x: x.tag == "meta" and x.attrs.get(attr) == value)
-        return (n.attrs.get("content") or "").strip() if n else ""
-
-    title_node = _find(root, lambda x: x.tag == "title")
-    title = _text(title_node).strip() if title_node else ""
-    description, og_title = meta("name", "description"), meta("property", "og:title")
-    og_description, og_site = meta("property", "og:description"), meta("property", "og:site-name")
-    stack = [root]
-    while stack:
-        n = stack.pop()
-        if isinstance(n, str):
-            continue
-        n.children = [c for c in n.children if isinstance(c, str) or not _removed(c)]
-        stack.extend(n.children)
-    container = _find(root, _is_content) or _find(root, lambda x: x.tag == "body") or root
-    text = re.sub(r"[\t ]+", " ", _text(container))
-    text = re.sub(r"\n\s*\n", "\n\n", text)
-    text = re.sub(r"\n{3,}", "\n\n", text).strip()
-    header = ""
-    if title:
-        header += f"Page Title: {title}\n"
-    if og_title and og_title != title:
-        header += f"Job Title: {og_title}\n"
-    if og_site:
-        header += f"Company/Site: {og_site}\n"
-    if og_description:
-        header += f"Summary: {og_description}\n"
-    if description and description != og_description:
-        header += f"Description: {description}\n"
-    if header:
-        header += "\n---\n\n"
-    return (header + text)[:CONTENT_LIMIT]
+    page = _Blocks()
+    page.feed(html)
+    page.close()
+    page.end_block()
+    about: dict[str, str] = {}
+    for name, label in ABOUT.items():
+        value = " ".join(page.about.get(name, "").split())
+        if value and value not in about:
+            about[value] = label
+    lines = [f"{label}: {value}" for value, label in about.items()]
+    return "\n".join([*lines, *([""] if lines else []), *main_blocks(page.blocks)])[:CONTENT_LIMIT]
 
 
 @F.pandas_udf(StringType())

@@ -1,3 +1,5 @@
+import pytest
+
 from careerlake.operators import pages as PG
 
 from .compare import assert_matches_sql
@@ -22,11 +24,22 @@ def test_backfill_replaces_poor(spark):
     assert not out["4"]["replaced"] and out["4"]["job_description"] is None
 
 
-def test_page_content():
-    html = ("<html><head><title> Dev Job </title><meta name='description' content='d'>"
-            "<meta property='og:title' content='Dev Job'><meta property='og:description' content='d'></head>"
-            "<body><nav>menu</nav><div class='ad'>buy</div><div class='job-description-wrap'>Build\tthings"
-            "<script>x()</script>\n\n\n\nwell<p>ok</div></body></html>")
-    out = PG.page_content(html)
-    assert out == "Page Title: Dev Job\nSummary: d\n\n---\n\nBuild things\n\nwellok"
-    assert PG.page_content("<p>plain") == "plain"
+TEXT = ["We build tools that millions of people rely on each day, and we look for someone to join us.",
+        "You will design services, review the work of others and keep what runs in good health."]
+
+
+@pytest.mark.parametrize("body", [
+    "<nav><a href=/>Home</a> <a href=/j>Jobs</a></nav><main><h1>Engineer</h1><p>{}</p><ul><li>Python<li>Spark</ul><p>{}</p></main><footer>© 2025 <a>Terms</a></footer>",
+    "<div class=x1><a>Home</a><a>All our jobs in engineering and data</a></div><div><div>Engineer</div>{}<br>Python<br>Spark<br>{}</div><div><a>Similar: Data engineer, remote</a></div>",
+    "<table><tr><td><a>One</a><br><a>Two</a></td><td><b>Engineer</b><p>{}<p>Python<p>Spark<p>{}</td></tr></table><script>var text = '<p>not shown, though it is quite a long text';</script>",
+])
+def test_main_text_of_several_layouts(body):
+    lines = PG.page_content(f"<html><body>{body.format(*TEXT)}</body></html>").split("\n")
+    assert [line for line in lines if line != "Engineer"] == [TEXT[0], "Python", "Spark", TEXT[1]]
+
+
+def test_page_describes_itself():
+    html = """<title> Engineer &amp; more </title><meta property="og:title" content="Engineer &amp; more"><meta name=description content="A job"><meta property="og:site_name" content="Acme">
+              <p>Short"""
+    assert PG.page_content(html) == "Title: Engineer & more\nSite: Acme\nSummary: A job\n\nShort"
+    assert (PG.page_content("plain"), PG.page_content(""), PG.page_content(None), PG.page_content("<a><script>x")) == ("plain", "", None, "")
