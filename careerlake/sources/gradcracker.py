@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
-from ..operators.pages import _TreeBuilder, _text
+from ..functions.html_tree import TreeBuilder, node_text
 from ..session import load
 from .listing_cards import _descendants, select
 
@@ -26,7 +26,7 @@ CARD_FIELDS = ["title", "job_url", "employer", "employer_url", "disciplines", "d
 
 
 def _tree(html):
-    b = _TreeBuilder()
+    b = TreeBuilder()
     try:
         b.feed(html or "")
         b.close()
@@ -57,25 +57,25 @@ def listing_cards(html: str | None, url: str | None) -> list[dict]:
         h3 = next(iter(select(art, "h3")), None)
         deadline = None
         for div in select(art, "div"):
-            text = _text(div)
+            text = node_text(div)
             if "Deadline:" in text:
                 deadline = text.replace("Deadline:", "", 1).split("\n")[0].strip() or None
                 break
-        card = {"title": (_text(link).strip() or None) if link else None,
+        card = {"title": (node_text(link).strip() or None) if link else None,
                 "job_url": _absolute(link.attrs.get("href"), url) if link else None,
                 "employer": (img.attrs.get("alt", "").strip() or None) if img else None,
                 "employer_url": _absolute(emp_link.attrs.get("href"), url) if emp_link else None,
-                "disciplines": (_text(h3).strip() or None) if h3 else None,
+                "disciplines": (node_text(h3).strip() or None) if h3 else None,
                 "deadline": deadline}
         for key in LABELS.values():
             card[key] = None
         nodes = [n for n in _descendants(art)]
         for i, n in enumerate(nodes):
-            if n.tag == "dt" and _text(n).strip() in LABELS:
+            if n.tag == "dt" and node_text(n).strip() in LABELS:
                 sib = [c for c in n.parent.children if not isinstance(c, str)]
                 j = sib.index(n)
                 if j + 1 < len(sib) and sib[j + 1].tag == "dd":
-                    card[LABELS[_text(n).strip()]] = " ".join(_text(sib[j + 1]).split()) or None
+                    card[LABELS[node_text(n).strip()]] = " ".join(node_text(sib[j + 1]).split()) or None
         out.append(card)
     return out
 
@@ -90,7 +90,7 @@ def _cards_udf(html: pd.Series, url: pd.Series) -> pd.Series:
 
 def detail_description(html: str | None) -> str | None:
     node = next(iter(select(_tree(html), ".body-content")), None)
-    return (_text(node).strip() or None) if node else None
+    return (node_text(node).strip() or None) if node else None
 
 
 @F.pandas_udf(StringType())
