@@ -34,7 +34,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from careerlake.llm.labelled import LOWER
-from careerlake.llm.tables import materialise
+from careerlake.llm.tables import materialise, temporary_tables
 from careerlake.session import load
 
 SHINGLE = 5
@@ -260,8 +260,9 @@ def group_near_duplicates(docs: DataFrame) -> DataFrame:
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
     """``docs`` with one document of each group; columns stay as they are."""
     numbered = materialise(docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")), "documents")
-    groups = group_near_duplicates(numbered.select("row", "doc.doc_id", "doc.text"))
-    dropped = materialise(groups.filter(~F.col("kept")).select("row"), "dropped")
+    with temporary_tables(docs.sparkSession):
+        groups = group_near_duplicates(numbered.select("row", "doc.doc_id", "doc.text"))
+        dropped = materialise(groups.filter(~F.col("kept")).select("row"), "dropped", keep=True)
     return numbered.join(dropped, "row", "left_anti").select("doc.*")
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,18 +16,39 @@ from careerlake.session import checkpoint_dir
 WORD = r"[^\x20\x09-\x0D]+"
 
 
-def materialise(df: DataFrame, label: str, compression: str = "snappy") -> DataFrame:
+#: Folders of the tables stored in the innermost ``temporary_tables`` block, if there is one.
+_temporary: ContextVar[list[str] | None] = ContextVar("temporary", default=None)
+
+
+def materialise(df: DataFrame, label: str, compression: str = "snappy", keep: bool = False) -> DataFrame:
     """Write ``df`` to a folder of its own in the shared checkpoint folder and read it back.
 
     This ends the lineage: later jobs, and tasks that run again after an
-    executor is lost, read the stored rows instead of repeating the work.
+    executor is lost, read the stored rows instead of repeating the work.  Within
+    ``temporary_tables``, only tables to ``keep`` outlast the block.
     """
     spark = df.sparkSession
     path = f"{checkpoint_dir(spark)}/{label}-{uuid.uuid4().hex}"
     df.write.parquet(path, compression=compression)
+    if _temporary.get() is not None and not keep:
+        _temporary.get().append(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[None]:
+    """Delete the tables that ``materialise`` stores meanwhile, and no others, once the block is done with them."""
+    before = _temporary.set([])
+    try:
+        yield
+    finally:
+        made = _temporary.get()
+        _temporary.reset(before)
+        for path in made:
+            folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def in_stored_order(stored: DataFrame) -> DataFrame:
     """Rows of a Parquet table in the order in which Spark wrote them.
 
