@@ -34,7 +34,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from careerlake.llm.labelled import LOWER
-from careerlake.llm.tables import materialise, temporary_tables
+from careerlake.llm.tables import materialise, temporary_tables, text_slices
 from careerlake.session import load
 
 SHINGLE = 5
@@ -102,8 +102,7 @@ def _lists(sets: list[np.ndarray]) -> pa.Array:
 
 def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for at in range(0, len(batch), 1000):
-            part = batch.slice(at, 1000)
+        for part in text_slices(batch):
             sets = shingle_sets(part.column("text"))
             keys = [np.array([s.sum(), _mix(s).sum()], np.uint64).tobytes() for s in sets]
             yield pa.RecordBatch.from_arrays([part.column("row"), part.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()),
@@ -113,8 +112,7 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for at in range(0, len(batch), 1000):
-            part = batch.slice(at, 1000)
+        for part in text_slices(batch):
             yield pa.RecordBatch.from_arrays([part.column("id"), _lists(shingle_sets(part.column("text")))], ["id", "shingles"])
 
 
