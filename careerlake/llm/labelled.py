@@ -10,6 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from careerlake.llm.tables import release_memory
+
 #: Bytes of the letters A-Z in lower case, all others as they are.
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
@@ -69,5 +71,6 @@ def score_texts(docs: DataFrame, score: Callable[[pa.Array], list[pa.Array]], ty
             for at in range(0, len(batch), rows):
                 part = batch.slice(at, rows)
                 yield pa.RecordBatch.from_arrays([part.column(0), *score(part.column(1))], names)
+            release_memory()
 
     return docs.select(key, "text").mapInArrow(run, schema)

@@ -34,7 +34,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from careerlake.llm.labelled import LOWER
-from careerlake.llm.tables import materialise, temporary_tables, text_slices
+from careerlake.llm.tables import batch_rows, materialise, temporary_tables, text_slices
 from careerlake.session import load
 
 SHINGLE = 5
@@ -42,6 +42,8 @@ SHINGLE = 5
 K = 64
 #: Similar pairs of full sketches share more values than this, but for one in a billion.
 SHARED = 24
+#: Documents that Spark hands to Python at a time.
+BATCH = 1_000
 #: A pair is linked if LINKED[0] * intersection >= LINKED[1] * union.
 LINKED = (100, 75)
 
@@ -179,7 +181,8 @@ def link_similar(texts: DataFrame, sketches: DataFrame) -> DataFrame:
         .withColumn("place", F.row_number().over(of_one.orderBy("members", "value"))).filter(F.col("place") <= F.col("common") - enough)
     postings = materialise(postings.select("id", "value"), "postings")
     hopeful = materialise(postings.select("id").distinct(), "hopeful")
-    sets = materialise(texts.join(hopeful, "id").select("id", "text").mapInArrow(_full_sets, "id long, shingles array<long>"), "shingles")
+    with batch_rows(texts.sparkSession, BATCH):
+        sets = materialise(texts.join(hopeful, "id").select("id", "text").mapInArrow(_full_sets, "id long, shingles array<long>"), "shingles")
 
     # How many of its shingles a document has to itself, and what sizes that leaves to similar ones.
     members = sets.select("id", F.explode("shingles").alias("shingle"))
@@ -238,7 +241,8 @@ def group_near_duplicates(docs: DataFrame) -> DataFrame:
     number; further columns are ignored.
     """
     rows = docs.select(F.col("row") if "row" in docs.columns else F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long"), "text")
-    sketched = materialise(rows.mapInArrow(_sketch, _SKETCHED), "sketches")
+    with batch_rows(docs.sparkSession, BATCH):
+        sketched = materialise(rows.mapInArrow(_sketch, _SKETCHED), "sketches")
     # Rows with the same set of shingles are one document from here on, named by its first row.
     first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row")).alias("first")
     classes = materialise(sketched.filter("n_shingles > 0").groupBy("set_key", "n_shingles").agg(first).select(

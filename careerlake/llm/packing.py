@@ -20,6 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from careerlake.llm.tables import release_memory
 from careerlake.llm.tokens import vocabulary, word_encoder
 from careerlake.session import load
 
@@ -115,6 +116,7 @@ def _pack(batches: Iterator[pa.RecordBatch], words: str, length: int, rows: int)
             part = batch.slice(at, rows)
             ids, ends = encoder.encode(part.column("text"))
             yield layout.add(np.insert(ids, ends, END_OF_DOCUMENT), ends + np.arange(1, len(ends) + 1), part.column("doc_id"), last=False)
+        release_memory()
     yield layout.add(np.empty(0, np.uint32), np.empty(0, np.int64), pa.array([], pa.int64()), last=True)
 
 

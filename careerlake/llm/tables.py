@@ -74,6 +74,11 @@ def batch_rows(spark: SparkSession, rows: int) -> Iterator[None]:
         spark.conf.set(name, before)
 
 
+def release_memory() -> None:
+    """Give memory of finished batches back to the system, which Arrow would keep as long as the worker process runs."""
+    pa.default_memory_pool().release_unused()
+
+
 def text_slices(batch: pa.RecordBatch, size: int = 1_000_000) -> Iterator[pa.RecordBatch]:
     """Consecutive parts of ``batch`` whose ``text`` has at most ``size`` bytes; a longer text is a part of its own."""
     ends = np.cumsum(pc.binary_length(batch.column("text")).fill_null(0).to_numpy(zero_copy_only=False), dtype=np.int64)
@@ -83,6 +88,7 @@ def text_slices(batch: pa.RecordBatch, size: int = 1_000_000) -> Iterator[pa.Rec
         end = max(at + 1, int(np.searchsorted(ends, before + size, "right")))
         yield batch.slice(at, end - at)
         at = end
+    release_memory()
 
 
 def word_count(text: Column) -> Column:
