@@ -9,18 +9,19 @@ with jobs times projects of one résumé, never jobs times résumés.
 from __future__ import annotations
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from ..functions import jsonvals as J
-from ..functions.text import sql_str, trim_ws
+from ..functions.text import trim_ws
 from ..session import load
 from .resumes import parsed_resumes, project_policy, resume_project_catalog
+from .triage import normalize_skills
 
-# Technology terms whose co-occurrence in a job and a project scores +5.
-PROJECT_SIGNALS = ["react", "typescript", "javascript", "node", "next", "nextjs", "python", "c++", "c#", "java",
-                   "kotlin", "sql", "mongodb", "aws", "docker", "graphql", "php", "unity", "tailwind"]
+# Words keep the marks of names such as c++, c#, node.js and .net.
+TERM_WORD = r"\.?[\p{L}\p{N}]+(?:\.[\p{L}\p{N}]+|[+#]+)*"
+LONGEST_TERM = 3  # words
 
 
 def base_resume(resumes: DataFrame) -> DataFrame:
@@ -35,30 +36,55 @@ def base_resume_id(resumes: DataFrame) -> str | None:
     return row["resume_id"] if row else None
 
 
-def _fallback_score_sql() -> str:
-    parts = [f"CASE WHEN contains(_jd, {sql_str(s)}) AND contains(_pt, {sql_str(s)}) THEN 5 ELSE 0 END"
-             for s in PROJECT_SIGNALS]
-    parts.append("CASE WHEN _pt RLIKE '(?<![A-Za-z0-9_])(open source|oss)(?![A-Za-z0-9_])' THEN 2 ELSE 0 END")
-    parts.append("CASE WHEN _pt RLIKE '(?<![A-Za-z0-9_])(api|backend|frontend|full[- ]?stack)(?![A-Za-z0-9_])' "
-                 "THEN 1 ELSE 0 END")
-    return " + ".join(parts)
+def _words(text: Column) -> Column:
+    return F.regexp_extract_all(F.lower(text), F.lit(TERM_WORD), F.lit(0))
+
+
+def _phrases(words: str) -> Column:
+    """Distinct runs of one to LONGEST_TERM words.  ``words`` is a column, or else each text would be split anew for every word."""
+    def runs(length: int) -> Column:
+        return F.transform(words, lambda _, i: F.array_join(F.slice(words, i + 1, length), " "))
+
+    return F.array_distinct(F.concat(*(runs(n) for n in range(1, LONGEST_TERM + 1))))
+
+
+def skill_terms(jobs: DataFrame, resumes: DataFrame) -> DataFrame:
+    """Distinct technology terms: whatever a job or a résumé lists as a skill, in lower case."""
+    asked = normalize_skills(jobs).select(F.explode("skills").alias("skill"))
+    listed = parsed_resumes(resumes).filter(F.col("reject_reason").isNull()) \
+        .select(F.explode(J.array(J.field("v", "$.sections.skills.items"))).alias("item")) \
+        .select(F.explode(F.concat(F.array(F.try_variant_get("item", "$.name", "string")),
+                                   F.coalesce(F.try_variant_get("item", "$.keywords", "array<string>"),
+                                              F.array().cast("array<string>")))).alias("skill"))
+    return asked.union(listed).select(F.array_join(_words(F.col("skill")), " ").alias("term")).filter("term != ''").distinct()
+
+
+def project_terms(catalog: DataFrame, terms: DataFrame) -> DataFrame:
+    """The technology terms that each project of ``catalog`` mentions."""
+    words = _words(F.concat_ws(" ", "name", "summary_text"))
+    said = catalog.select("resume_id", "project_id", F.explode(F.array(words)).alias("_words")) \
+        .select("resume_id", "project_id", F.explode(_phrases("_words")).alias("term"))
+    return said.join(terms, "term").groupBy("resume_id", "project_id").agg(F.collect_set("term").alias("terms"))
 
 
 def rank_projects(jobs: DataFrame, resumes: DataFrame, picks: DataFrame | None = None) -> DataFrame:
     """Projects shown for each job: the base résumé's locked projects first,
     then ``max - locked`` eligible ones from valid model picks (in order) or,
-    without any, by technology-term overlap with the job text (ties keep
-    catalogue order; zero scores qualify)."""
+    without any, those that share the most technology terms with the job's
+    title, skills and description (ties keep catalogue order; projects that
+    share none qualify too)."""
     rid = base_resume_id(resumes)
     catalog = resume_project_catalog(resumes).filter(F.col("resume_id") == rid)
     policy = project_policy(resumes, catalog).filter(F.col("resume_id") == rid)
-    j = jobs.select(F.col("id").alias("job_id"), F.lower(F.coalesce("job_description", F.lit(""))).alias("_jd"),
-                    F.lit(rid).alias("resume_id"))
+    # A generator keeps the optimizer from copying the split into the phrases.
+    j = jobs.select(F.col("id").alias("job_id"), F.explode(F.array(_words(F.concat_ws(" ", "title", "skills", "job_description")))).alias("_words"))
+    j = j.select("job_id", _phrases("_words").alias("_said"), F.lit(rid).alias("resume_id"))
     j = j.join(policy, "resume_id")
-    eligible = catalog.select("resume_id", "project_id", "position", "name", "summary_text")
+    eligible = catalog.select("resume_id", "project_id", "position") \
+        .join(project_terms(catalog, skill_terms(jobs, resumes)), ["resume_id", "project_id"], "left")
     pairs = j.join(eligible, "resume_id").filter(F.array_contains("selectable", F.col("project_id")))
-    pairs = pairs.withColumn("_pt", F.lower(F.concat_ws(" ", "name", "summary_text", "summary_text")))
-    pairs = pairs.withColumn("_score", F.expr(_fallback_score_sql()))
+    shared = F.array_intersect("_said", F.coalesce("terms", F.array().cast("array<string>")))
+    pairs = pairs.withColumn("_score", F.size(shared)).drop("_said", "terms")
     desired = F.col("max_projects") - F.size("locked")
     if picks is not None:
         valid = picks.select("job_id", F.posexplode("picked").alias("_i", "project_id")) \

@@ -94,3 +94,30 @@ def test_model_enrich_retries(spark):
 
     bad = MD.model_enrich(inputs, broken, "key", retries=2).collect()
     assert all(r["value"] is None and "down" in r["error"] and r["attempts"] == 2 for r in bad)
+
+
+def _resume(projects):
+    # A made-up résumé document.
+    items = [{"id": i, "name": name, "summary": text, "visible": shown} for i, name, text, shown in projects]
+    return json.dumps({"basics": {}, "sections": {"skills": {"items": [{"name": "Data", "keywords": ["Apache Spark"]}, {"name": None}]},
+                                                  "projects": {"items": items}}})
+
+
+def test_projects_by_shared_skills(spark):
+    doc = _resume([("intro", "Home page", "", True), ("shop", "Shop", "Node.js and C++.", False), ("lake", "Lake", "apache  spark, c++; sql", False),
+                   ("poem", "Poems", "rhymes about data and work", False), ("blank", "", "", False)])
+    resumes = spark.createDataFrame([("r", doc, T0), ("old", _resume([("x", "C++", "", False)]), dt.datetime(2024, 1, 1))],
+                                    "resume_id string, data string, updated_at timestamp")
+    jobs = spark.createDataFrame([("a", "Engineer", None, "Apache Spark and C++ at work"), ("b", "Web", "node.js|SQL, c++", "Node.js"), ("c", None, None, None)],
+                                 "id string, title string, skills string, job_description string")
+    rows = TL.rank_projects(jobs, resumes).collect()
+    score = {(r["job_id"], r["project_id"]): r["score"] for r in rows}
+    first = {r["job_id"]: r["project_id"] for r in rows if r["rank"] == 2}
+    assert all(score[j, "intro"] is None for j in "abc")  # locked projects need no score
+    assert first == {"a": "lake", "b": "shop", "c": "shop"}
+    assert score["a", "lake"] == 2 and score["a", "shop"] == 1 and score["b", "shop"] == score["b", "lake"] == 2 and score["c", "shop"] == 0
+    assert {r["resume_id"] for r in rows} == {"r"}
+
+    picks = spark.createDataFrame([("a", [" poem ", "unknown", "intro", "poem"])], "job_id string, picked array<string>")
+    picked = {(r["job_id"], r["rank"], r["project_id"]) for r in TL.rank_projects(jobs, resumes, picks).collect()}
+    assert {p for p in picked if p[0] == "a"} == {("a", 1, "intro"), ("a", 2, "poem")} and ("b", 2, "shop") in picked
