@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from careerlake.llm import repeated_spans
@@ -66,5 +67,24 @@ def test_a_passage_in_many_documents_is_compared_in_small_groups(spark, monkeypa
     assert groups and max(g.bytes for g in groups) <= 5_000
 
 
+def test_passages_with_different_neighbours_need_no_suffixes(monkeypatch):
+    sorted_bytes = []
+    monkeypatch.setattr(repeated_spans, "suffix_order", lambda text, order=repeated_spans.suffix_order: sorted_bytes.append(len(text)) or order(text))
+    rng = random.Random(2)
+    prose = lambda n: bytes(rng.choices(b"abcdefgh ", k=n))
+    passage = prose(120)
+    zones = [prose(rng.randint(0, 20)) + bytes([33 + i]) + passage + bytes([33 + i]) + prose(rng.randint(0, 20)) for i in range(60)]
+    batch = pa.RecordBatch.from_pylist([{"key": 1, "doc_id": i, "row": i, "first": 0, "zone": z} for i, z in enumerate(zones)])
+    got = {(r["row"], r["first"] + i) for b in repeated_spans._compared(iter([batch])) for r in b.to_pylist() for i in range(r["windows"])}
+    seen, expected = set(), set()
+    for row, zone in enumerate(zones):
+        for at in range(len(zone) - WINDOW + 1):
+            if zone[at:at + WINDOW] in seen:
+                expected.add((row, at))
+            seen.add(zone[at:at + WINDOW])
+    assert got == expected
+    assert sum(sorted_bytes) < sum(map(len, zones)) / 4
+
+
 def test_no_documents(spark):
     assert repeated_spans.remove_repeats(spark.createDataFrame([], "doc_id long, text string")).count() == 0
