@@ -1,9 +1,9 @@
 """Tailoring: project choice, model inputs and model-field application.
 
 The workflow serves one job seeker, whose base résumé is the most recently
-updated document; every job is tailored from it.  Pairing jobs with the
-base résumé's projects is an equi-join on the résumé id, so the work grows
-with jobs times projects of one résumé, never jobs times résumés.
+updated document; every job is tailored from it.  What is read from this one
+résumé is broadcast to the jobs: a shuffle on the résumé id, which all jobs
+share, would send them all to one task.
 """
 
 from __future__ import annotations
@@ -79,10 +79,10 @@ def rank_projects(jobs: DataFrame, resumes: DataFrame, picks: DataFrame | None =
     # A generator keeps the optimizer from copying the split into the phrases.
     j = jobs.select(F.col("id").alias("job_id"), F.explode(F.array(_words(F.concat_ws(" ", "title", "skills", "job_description")))).alias("_words"))
     j = j.select("job_id", _phrases("_words").alias("_said"), F.lit(rid).alias("resume_id"))
-    j = j.join(policy, "resume_id")
+    j = j.join(F.broadcast(policy), "resume_id")
     eligible = catalog.select("resume_id", "project_id", "position") \
         .join(project_terms(catalog, skill_terms(jobs, resumes)), ["resume_id", "project_id"], "left")
-    pairs = j.join(eligible, "resume_id").filter(F.array_contains("selectable", F.col("project_id")))
+    pairs = j.join(F.broadcast(eligible), "resume_id").filter(F.array_contains("selectable", F.col("project_id")))
     shared = F.array_intersect("_said", F.coalesce("terms", F.array().cast("array<string>")))
     pairs = pairs.withColumn("_score", F.size(shared)).drop("_said", "terms")
     desired = F.col("max_projects") - F.size("locked")
@@ -129,7 +129,7 @@ def scoring_inputs(jobs: DataFrame, resumes: DataFrame) -> DataFrame:
         "title", "employer", "location", "salary", "job_type",
         F.substring(F.coalesce("job_description", F.lit("")), 1, 4000).alias("description"))).alias("job"),
         F.lit(rid).alias("resume_id"))
-    return j.join(profile, "resume_id").select("job_id", F.lit("scoring").alias("task"), "job", "profile")
+    return j.join(F.broadcast(profile), "resume_id").select("job_id", F.lit("scoring").alias("task"), "job", "profile")
 
 
 def mail_inputs(mail_text: DataFrame, limit: int = 12000) -> DataFrame:
@@ -258,7 +258,7 @@ def link_targets(jobs: DataFrame, resumes: DataFrame) -> DataFrame:
     rid = base_resume_id(resumes)
     links = extract_resume_links(resumes.filter(F.col("resume_id") == rid))
     j = jobs.filter(F.col("tracer_links_enabled")).select(F.col("id").alias("job_id"), F.lit(rid).alias("resume_id"))
-    return j.join(links, "resume_id").select("job_id", F.col("path").alias("source_path"),
+    return j.join(F.broadcast(links), "resume_id").select("job_id", F.col("path").alias("source_path"),
                                              F.col("label").alias("source_label"),
                                              F.col("url").alias("destination_url"))
 
@@ -416,5 +416,5 @@ def run_rewrite_resume_links(spark: SparkSession, base: str, base_url: str = "ht
     tokens = assign_link_tokens(load(spark, base, "links"), link_targets(jobs, resumes), jobs)
     rid = base_resume_id(resumes)
     docs = jobs.filter(F.col("tracer_links_enabled")).select(F.col("id").alias("job_id"), F.lit(rid).alias("resume_id")) \
-        .join(resumes.select("resume_id", "data"), "resume_id").drop("resume_id")
+        .join(F.broadcast(resumes.filter(F.col("resume_id") == rid).select("resume_id", "data")), "resume_id").drop("resume_id")
     return rewrite_resume_links(docs, tokens.select("job_id", "source_path", "token"), base_url)

@@ -121,3 +121,19 @@ def test_projects_by_shared_skills(spark):
     picks = spark.createDataFrame([("a", [" poem ", "unknown", "intro", "poem"])], "job_id string, picked array<string>")
     picked = {(r["job_id"], r["rank"], r["project_id"]) for r in TL.rank_projects(jobs, resumes, picks).collect()}
     assert {p for p in picked if p[0] == "a"} == {("a", 1, "intro"), ("a", 2, "poem")} and ("b", 2, "shop") in picked
+
+
+def test_jobs_are_not_shuffled_to_meet_the_base_resume(spark):
+    # A made-up résumé document.
+    doc = json.dumps({"basics": {}, "sections": {"projects": {"items": [{"id": "p", "name": "Spark API", "visible": False}]}}})
+    resumes = spark.createDataFrame([("r", doc, T0)], "resume_id string, data string, updated_at timestamp")
+    jobs = spark.createDataFrame([("a", "Engineer", "spark", "api")], "id string, title string, skills string, job_description string")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        ranked = TL.rank_projects(jobs, resumes)
+        plan = ranked._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("BroadcastHashJoin") + plan.count("BroadcastNestedLoopJoin") >= 3
+        assert [(r["job_id"], r["project_id"], r["score"]) for r in ranked.collect()] == [("a", "p", 1)]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
