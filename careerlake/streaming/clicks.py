@@ -83,9 +83,9 @@ def final_daily(visits: DataFrame, links: DataFrame, emitted: DataFrame, latenes
 
 
 def stream_click_daily(spark: SparkSession, source_dir: str, links: DataFrame, checkpoint: str, sink: str,
-                       lateness_days: int = 2) -> DataFrame:
+                       lateness_days: int = 2, files_per_batch: int = 1) -> DataFrame:
     """Run the stream to the end of the landed files, then repair."""
-    q = start(spark, source_dir, links, checkpoint, sink, f"{lateness_days} days")
+    q = start(spark, source_dir, links, checkpoint, sink, f"{lateness_days} days", files_per_batch)
     q.awaitTermination()
     emitted = sinks.read_batches(spark, sink, DAILY_SCHEMA).drop("batch_id")
     visits = spark.read.schema(VISIT_SCHEMA).parquet(source_dir)
