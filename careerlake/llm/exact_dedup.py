@@ -20,7 +20,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from careerlake.llm.tables import materialise
+from careerlake.llm.tables import materialise, temporary_tables
 from careerlake.session import load
 
 WHITE_SPACE = b" \t\n\x0b\x0c\r"
@@ -117,9 +117,10 @@ def group_equal_texts(docs: DataFrame, identify: Callable[[bytes], int] = _ident
 
 def drop_equal_texts(docs: DataFrame) -> DataFrame:
     """``docs`` without the rows that ``group_equal_texts`` doesn't keep; columns stay as they are."""
-    numbered = materialise(docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")), "documents")
-    groups = group_equal_texts(numbered.select("row", "doc.doc_id", "doc.text"))
-    dropped = materialise(groups.filter(~F.col("kept")).select("row"), "dropped")
+    numbered = materialise(docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")), "documents", "zstd")
+    with temporary_tables(docs.sparkSession):
+        groups = group_equal_texts(numbered.select("row", "doc.doc_id", "doc.text"))
+        dropped = materialise(groups.filter(~F.col("kept")).select("row"), "dropped", keep=True)
     return numbered.join(dropped, "row", "left_anti").select("doc.*")
 
 

@@ -261,7 +261,7 @@ def group_near_duplicates(docs: DataFrame) -> DataFrame:
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
     """``docs`` with one document of each group; columns stay as they are."""
-    numbered = materialise(docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")), "documents")
+    numbered = materialise(docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")), "documents", "zstd")
     with temporary_tables(docs.sparkSession):
         groups = group_near_duplicates(numbered.select("row", "doc.doc_id", "doc.text"))
         dropped = materialise(groups.filter(~F.col("kept")).select("row"), "dropped", keep=True)

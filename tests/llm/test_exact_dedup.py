@@ -6,7 +6,7 @@ import hashlib
 import random
 import re
 
-from careerlake.llm import exact_dedup
+from careerlake.llm import exact_dedup, tables
 
 
 def _expected(rows):
@@ -46,3 +46,11 @@ def test_no_documents_and_no_ids(spark):
     assert exact_dedup.group_equal_texts(docs).count() == 0
     docs = spark.createDataFrame([(None, "a"), (4, "a"), (None, "b")], "doc_id long, text string")
     assert sorted((str(r.keep_id), r.kept) for r in exact_dedup.group_equal_texts(docs).collect()) == [("4", False), ("4", True), ("None", True)]
+
+
+def test_only_what_the_result_reads_stays_on_disk(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "checkpoint_dir", lambda _: str(tmp_path))
+    docs = spark.createDataFrame([(1, "a b"), (2, "ab"), (3, "c")], "doc_id long, text string")
+    left = exact_dedup.drop_equal_texts(docs)
+    assert sorted(p.name.split("-")[0] for p in tmp_path.iterdir()) == ["documents", "dropped"]
+    assert sorted(r.doc_id for r in left.collect()) == [1, 3]
