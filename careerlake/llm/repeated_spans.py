@@ -36,7 +36,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from careerlake.llm.tables import materialise, text_slices
+from careerlake.llm.tables import materialise, temporary_tables, text_slices
 from careerlake.session import load
 
 WINDOW, ANCHOR = 100, 32
@@ -127,8 +127,8 @@ def _anchored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             bounds = np.searchsorted(first, np.append(0, ends))
             first = first - np.repeat(np.append(0, ends[:-1]), np.diff(bounds))
             flat = pa.StructArray.from_arrays([pa.array(c) for c in (key, digest, first, windows)], ["key", "digest", "first", "windows"])
-            yield pa.RecordBatch.from_arrays([part.column("row"), part.column("doc_id"), data, pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), flat).cast(kind)],
-                                             ["row", "doc_id", "data", "zones"])
+            yield pa.RecordBatch.from_arrays([part.column("row"), part.column("doc_id"), pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), flat).cast(kind)],
+                                             ["row", "doc_id", "zones"])
 
 
 def _narrower(batches: Iterator[pa.RecordBatch], places: int) -> Iterator[pa.RecordBatch]:
@@ -241,10 +241,12 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def shared_zones(texts: DataFrame) -> Zones:
-    """Zones of ``texts`` (``row, doc_id, data, zones``) whose anchor occurs more than once."""
-    places = texts.select("row", "doc_id", F.explode("zones").alias("zone")).select("row", "doc_id", "zone.*")
-    shared = materialise(places.groupBy("key").count().filter("count > 1").select("key"), "shared-anchors")
-    return Zones(materialise(places.join(shared, "key"), "shared-zones", "zstd"), texts.select("row", "data"))
+    """Zones of ``texts`` (``row, doc_id, text``) whose anchor occurs more than once; the many others are deleted."""
+    with temporary_tables(texts.sparkSession):
+        found = materialise(texts.mapInArrow(_anchored, "row long, doc_id long, zones array<struct<key:long,digest:long,first:long,windows:long>>"), "zones", "zstd")
+        places = found.select("row", "doc_id", F.explode("zones").alias("zone")).select("row", "doc_id", "zone.*")
+        shared = materialise(places.groupBy("key").count().filter("count > 1").select("key"), "shared-anchors")
+        return Zones(materialise(places.join(shared, "key"), "shared-zones", "zstd", keep=True), texts.select("row", F.col("text").cast("binary").alias("data")))
 
 
 def settle_equal(zones: Zones) -> tuple[DataFrame, DataFrame]:
@@ -278,13 +280,11 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     each run).  Null texts are empty, a null ``doc_id`` comes last, and repeated
     rows are documents of their own.  Further columns are ignored.
     """
-    rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long"), "text")
-    texts = materialise(rows.mapInArrow(
-        _anchored, "row long, doc_id long, data binary, zones array<struct<key:long,digest:long,first:long,windows:long>>"), "zones", "zstd")
+    texts = materialise(docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text")), "texts", "zstd")
     copies, different = settle_equal(shared_zones(texts))
     compared = different.repartition("key").sortWithinPartitions("key").mapInArrow(_compared, "row long, first long, windows long")
     spans = copies.union(compared).groupBy("row").agg(F.collect_list(F.struct("first", "windows")).alias("spans"))
-    return texts.select("row", "doc_id", "data").join(spans, "row", "left").mapInArrow(
+    return texts.select("row", "doc_id", F.col("text").cast("binary").alias("data")).join(spans, "row", "left").mapInArrow(
         _cut, "row long, doc_id long, n_bytes long, kept binary, kept_sha256 string, removed array<struct<start:long,length:long>>")
 
 

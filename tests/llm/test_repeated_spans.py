@@ -7,7 +7,7 @@ import random
 import pyarrow as pa
 from pyspark.sql import functions as F
 
-from careerlake.llm import repeated_spans
+from careerlake.llm import repeated_spans, tables
 from careerlake.llm.repeated_spans import WINDOW
 
 
@@ -88,3 +88,13 @@ def test_passages_with_different_neighbours_need_no_suffixes(monkeypatch):
 
 def test_no_documents(spark):
     assert repeated_spans.remove_repeats(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_zones_that_occur_once_do_not_stay_on_disk(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "checkpoint_dir", lambda _: str(tmp_path))
+    passage = "".join(random.Random(4).choices("abcdefgh ", k=300))
+    docs = spark.createDataFrame([(1, passage), (2, passage + "!"), (3, None)], "doc_id long, text string")
+    left = repeated_spans.remove_repeats(docs)
+    stored = {p.name[:-33] for p in tmp_path.iterdir()}
+    assert "shared-zones" in stored and not stored & {"zones", "shared-anchors"}
+    assert {r.doc_id: bytes(r.kept).decode() for r in left.collect()} == {1: passage, 2: "!", 3: ""}
