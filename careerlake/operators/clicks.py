@@ -49,16 +49,20 @@ def click_fingerprints(visits: DataFrame) -> DataFrame:
                          source.alias("fingerprint_source"))
 
 
+def active_links(links: DataFrame) -> DataFrame:
+    """The links whose visits count as clicks: active ones with an HTTP(S) destination."""
+    return links.filter(
+        F.col("is_active")
+        & (F.col("destination_url").startswith("http://") | F.col("destination_url").startswith("https://"))
+    ).select(F.col("id").alias("link_id"), "token", "job_id")
+
+
 def _enriched(visits: DataFrame, links: DataFrame) -> DataFrame:
     """Click records with link and job ids (internal, wider form).
 
     The classification is SQL text over named columns (one expression parse
     per column instead of a client call per operator).
     """
-    active = links.filter(
-        F.col("is_active")
-        & (F.col("destination_url").startswith("http://") | F.col("destination_url").startswith("https://"))
-    ).select(F.col("id").alias("link_id"), "token", "job_id")
     v = visits.select(
         "token", F.date_trunc("second", F.col("clicked_at")).alias("clicked_at"), "request_id", "referrer",
         F.expr(V.USER_AGENT_SQL.format(c="user_agent")).alias("_ua"), trim_ws(F.col("ip")).alias("_tip"))
@@ -69,7 +73,7 @@ def _enriched(visits: DataFrame, links: DataFrame) -> DataFrame:
         .withColumn("_prefix", F.expr(V.IP_PREFIX_SQL)).drop("_tip", "_clean") \
         .withColumn("is_likely_bot", F.expr(V.BOT_SQL.format(c="_lua")))
     v = v.withColumn("_fp", F.expr(V.FINGERPRINT_SQL))
-    joined = v.join(active, "token")
+    joined = v.join(active_links(links), "token")
     # The bot flag feeds both its own column and the browser family, so the
     # optimizer keeps it as one computed column.
     return joined.select(

@@ -1,17 +1,15 @@
 """Daily click measures maintained from the live redirect log.
 
-The stream enriches each visit against the static link table and counts
-per UTC day in two stateful steps, because Spark cannot keep an exact
-distinct count in one streaming aggregate:
-
-1. per (day, fingerprint): rows and bot rows -- finalised once the
-   watermark (event time minus ``lateness``) passes the day's end;
-2. per day: summed rows, bot rows and the number of non-null
-   fingerprints -- the exact distinct count.
-
-Visits later than the bound are dropped by the watermark; a batch repair
-recomputes the days they touch (and the days still open when the stream
-stops), so the final table equals the batch ``click_daily``.
+The stream enriches each visit against the static link table and keeps one
+small state per (day, fingerprint): its clicks and bot clicks.  Once the
+watermark (event time minus ``lateness``) passes a day's end, all visitors of
+that day leave the state in the same micro-batch, which counts them: this is
+the day's row, with an exact distinct count.
+
+Visits later than the bound are dropped by the watermark.  A day that lost some
+has fewer clicks in its row than the log holds, so a batch repair recomputes
+just these days and those still open when the stream stops.  The final table
+equals the batch ``click_daily``.
 """
 
 from __future__ import annotations
@@ -27,16 +25,22 @@ VISIT_SCHEMA = ("token string, clicked_at timestamp, received_at timestamp, requ
                 "user_agent string, referrer string")
 
 
-def daily_stream(visits: DataFrame, links: DataFrame, lateness: str = "2 days") -> DataFrame:
-    """Streaming daily measures (append mode) from a stream of visits."""
+def closed_visitors(visits: DataFrame, links: DataFrame, lateness: str = "2 days") -> DataFrame:
+    """Clicks ``n`` and bot clicks ``b`` of each visitor ``fp`` on each day ``w``, from a stream of visits.
+
+    In append mode, a day's visitors all come in the micro-batch that closes it.
+    """
     clicks = C._enriched(visits, links).withWatermark("clicked_at", lateness)
-    per_fp = clicks.groupBy(F.window("clicked_at", "1 day").alias("w"), F.col("unique_fingerprint_hash").alias("fp")) \
+    return clicks.groupBy(F.window("clicked_at", "1 day").alias("w"), F.unhex("unique_fingerprint_hash").alias("fp")) \
         .agg(F.count(F.lit(1)).alias("n"), F.count_if("is_likely_bot").alias("b"))
-    per_day = per_fp.groupBy("w").agg(F.sum("n").alias("clicks"), F.count("fp").alias("unique_opens"),
-                                      F.sum("b").alias("bot_clicks"))
-    return per_day.select(F.to_date(F.col("w.start")).alias("day"), F.col("clicks").cast("long"),
-                          F.col("unique_opens").cast("long"), F.col("bot_clicks").cast("long"),
-                          (F.col("clicks") - F.col("bot_clicks")).cast("long").alias("human_clicks"))
+
+
+def day_rows(visitors: DataFrame) -> DataFrame:
+    """Daily measures of the days whose ``closed_visitors`` a micro-batch brings."""
+    per_day = visitors.groupBy("w").agg(F.sum("n").alias("clicks"), F.count("fp").alias("unique_opens"),
+                                        F.sum("b").alias("bot_clicks"))
+    return per_day.select(F.to_date(F.col("w.start")).alias("day"), "clicks", "unique_opens", "bot_clicks",
+                          (F.col("clicks") - F.col("bot_clicks")).alias("human_clicks"))
 
 
 def start(spark: SparkSession, source_dir: str, links: DataFrame, checkpoint: str, sink: str,
@@ -44,42 +48,28 @@ def start(spark: SparkSession, source_dir: str, links: DataFrame, checkpoint: st
     """Start the stream over Parquet files landing in ``source_dir``; runs
     until the files present are consumed (``availableNow``)."""
     visits = spark.readStream.schema(VISIT_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(source_dir)
-    out = daily_stream(visits, links, lateness)
-    return (out.writeStream.outputMode("append").option("checkpointLocation", checkpoint)
-            .foreachBatch(lambda df, batch_id: sinks.write_batch(df, sink, batch_id))
+    return (closed_visitors(visits, links, lateness).writeStream.outputMode("append").option("checkpointLocation", checkpoint)
+            .foreachBatch(lambda df, batch_id: sinks.write_batch(day_rows(df), sink, batch_id))
             .trigger(availableNow=True).start())
 
 
-DAY_MICROS = 86_400_000_000
-
-
-def repair_days(visits: DataFrame, links: DataFrame, emitted: DataFrame, lateness_days: int = 2) -> DataFrame:
-    """Days the stream may not have finalised correctly.
+def repair_days(visits: DataFrame, links: DataFrame, emitted: DataFrame) -> DataFrame:
+    """Days whose ``emitted`` row lacks visits of the log, or that have none yet.
 
-    The watermark never passes the arrival time of the visits seen so far
-    (plus the largest amount by which any click time runs ahead of its
-    arrival), so a visit can only have been dropped when it arrived more
-    than ``lateness`` (less a second for flooring) after it happened.  Those
-    visits' days are recomputed, with the days the stream never emitted.
-    The test is per row: no ordering or window over the log is needed.
+    The stream counts each visit at most once, so a row with as many clicks as
+    the log holds is complete, however late some of them came.
     """
-    ahead = visits.agg(F.max(F.greatest(F.lit(0), F.unix_micros("clicked_at") - F.unix_micros("received_at")))
-                       .alias("_ahead")).first()["_ahead"] or 0
-    budget = lateness_days * DAY_MICROS - 1_000_000
-    late = visits.filter(F.unix_micros("received_at") + F.lit(ahead) - F.unix_micros("clicked_at") > budget) \
-        .select(F.to_date("clicked_at").alias("day"))
-    all_days = C.click_daily(C._enriched(visits, links)).select("day")
-    missing = all_days.join(emitted.select("day"), "day", "left_anti")
-    return late.union(missing).distinct()
+    logged = visits.join(C.active_links(links), "token").groupBy(F.to_date("clicked_at").alias("day")).agg(F.count("*").alias("_logged"))
+    return logged.join(emitted.select("day", "clicks"), "day", "left") \
+        .filter(~F.col("clicks").eqNullSafe(F.col("_logged"))).select("day")
 
 
-def final_daily(visits: DataFrame, links: DataFrame, emitted: DataFrame, lateness_days: int = 2) -> DataFrame:
+def final_daily(visits: DataFrame, links: DataFrame, emitted: DataFrame) -> DataFrame:
     """Stream output with repaired days recomputed in batch."""
     emitted = emitted.select(*[c.split()[0] for c in DAILY_SCHEMA.split(", ")])
-    fix = repair_days(visits, links, emitted, lateness_days)
-    batch = C.click_daily(C._enriched(visits, links)).join(fix, "day", "left_semi")
-    kept = emitted.join(fix, "day", "left_anti")
-    return kept.unionByName(batch)
+    fix = F.broadcast(repair_days(visits, links, emitted))  # a row for each day at most
+    again = visits.withColumn("day", F.to_date("clicked_at")).join(fix, "day", "left_semi")
+    return emitted.join(fix, "day", "left_anti").unionByName(C.click_daily(C._enriched(again, links)))
 
 
 def stream_click_daily(spark: SparkSession, source_dir: str, links: DataFrame, checkpoint: str, sink: str,
@@ -89,4 +79,4 @@ def stream_click_daily(spark: SparkSession, source_dir: str, links: DataFrame, c
     q.awaitTermination()
     emitted = sinks.read_batches(spark, sink, DAILY_SCHEMA).drop("batch_id")
     visits = spark.read.schema(VISIT_SCHEMA).parquet(source_dir)
-    return final_daily(visits, links, emitted, lateness_days)
+    return final_daily(visits, links, emitted)
