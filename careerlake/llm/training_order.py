@@ -9,7 +9,7 @@ exactly once, without sorting by random numbers or a table of places, and the
 same key gives the same order again.
 
 Slots are cut into ranges, and each range is one file in which every record
-takes the same number of bytes.  A training run that stopped after some slots
+takes the same number of bytes, two for each token.  A training run that stopped after some slots
 goes on from there by skipping whole files and then whole records.
 """
 
@@ -29,8 +29,12 @@ from careerlake.llm.tokens import vocabulary, word_encoder
 from careerlake.session import checkpoint_dir, load
 
 LENGTH = 4096
-#: Records in a file; 16 MB at 4096 tokens.
+#: Records in a file; 8 MB at 4096 tokens.
 PER_SHARD = 1024
+#: Bytes of a token in the files; two are enough for vocabularies of up to 65,536 tokens.
+WIDTH = 2
+#: How hard the shuffled sequences are compressed.
+LEVEL = 3
 END_OF_DOCUMENT, PADDING = 2, 0
 KEY = 20_240_229
 ROUNDS = 6
@@ -128,24 +132,44 @@ def order_sequences(docs: DataFrame, tokenizer: str | None = None, length: int =
     return stored.join(F.broadcast(before), "part").select(slot(F.col("before") + F.col("place")).alias("slot"), "tokens", "n_tokens", "doc_ids")
 
 
-def write_shards(sequences: DataFrame, folder: str, length: int = LENGTH, per_shard: int = PER_SHARD) -> None:
+def write_shards(sequences: DataFrame, folder: str, length: int = LENGTH, per_shard: int = PER_SHARD, width: int = WIDTH) -> None:
     """Write ``slot, tokens`` to the new ``folder``: slots 0 to ``per_shard`` - 1 to ``shard=0``, and so on.
 
-    The record of a slot starts at byte ``slot % per_shard * length * 4`` of its
-    shard's only file.  A task writes a whole shard; one that is lost is
-    written again, and files appear only when they are complete.
+    A record is its tokens in ``width`` (2 or 4) bytes each, little-endian, and
+    a zero of the same width.  That of a slot starts at byte
+    ``slot % per_shard * (length + 1) * width`` of its shard's only file.  Tokens
+    that ``width`` can't hold are an error.  A task writes a whole shard; one
+    that is lost is written again, and files appear only when they are complete.
     """
+    @F.arrow_udf("binary")
+    def packed(tokens: pa.Array) -> pa.Array:
+        codec, out = pa.Codec("zstd", LEVEL), []
+        for one in tokens:
+            ids = np.frombuffer(one.as_buffer(), "<u4")
+            if int(ids.max(initial=0)) >> 8 * width:
+                raise ValueError(f"token {ids.max()} takes more than {width} bytes")
+            out.append(codec.compress(ids.astype(f"<u{width}"), asbytes=True))
+        return pa.array(out, pa.binary())
+
+    @F.arrow_udf("binary")
+    def record(tokens: pa.Array) -> pa.Array:
+        # The writer adds the record's last byte as the end of a line.
+        codec, end = pa.Codec("zstd"), bytes(width - 1)
+        return pa.array([codec.decompress(one.as_buffer(), length * width, asbytes=True) + end for one in tokens], pa.binary())
+
     shards = max(1, -(-sequences.count() // per_shard))
-    # Ids are below 2 ** 24, so every record ends with a zero byte, which the writer adds as the end of a line.
-    record = F.substring("tokens", 1, 4 * length - 1).cast("string").alias("record")
-    sequences.select(F.expr(f"int(slot div {per_shard})").alias("shard"), "slot", "tokens") \
-        .repartitionById(shards, F.col("shard")).sortWithinPartitions("shard", "slot") \
-        .select(record, "shard").write.partitionBy("shard").text(folder, lineSep="\0")
+    # Compressed, because the shuffle lies on disk beside the sequences and the files.
+    sequences.select(F.expr(f"int(slot div {per_shard})").alias("shard"), "slot", packed("tokens").alias("tokens")) \
+        .repartitionById(shards, F.col("shard")).select("shard", "slot", record("tokens").alias("record")) \
+        .sortWithinPartitions("shard", "slot") \
+        .select(F.col("record").cast("string"), "shard").write.partitionBy("shard").text(folder, lineSep="\0")
+
 
+def read_shards(spark: SparkSession, folder: str, first_slot: int = 0, length: int = LENGTH, per_shard: int = PER_SHARD, width: int = WIDTH) -> DataFrame:
+    """``shard, slot, tokens`` of the written sequences from ``first_slot`` on; earlier shards aren't opened.
 
-def read_shards(spark: SparkSession, folder: str, first_slot: int = 0, length: int = LENGTH, per_shard: int = PER_SHARD) -> DataFrame:
-    """``shard, slot, tokens`` of the written sequences from ``first_slot`` on; earlier shards aren't opened."""
-    stride = 4 * length
+    ``tokens`` are little-endian unsigned 32-bit ids again.
+    """
     files = spark.read.format("binaryFile").load(folder)
     if "shard" not in files.columns:  # nothing was written
         files = files.withColumn("shard", F.lit(None).cast("int"))
@@ -154,13 +178,12 @@ def read_shards(spark: SparkSession, folder: str, first_slot: int = 0, length: i
     def records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for shard, content in zip(batch.column("shard").to_pylist(), batch.column("content")):
-                data = memoryview(content.as_buffer())
-                slots = range(max(first_slot, shard * per_shard), shard * per_shard + len(data) // stride)
-                for at in range(0, len(slots), 256):
-                    some = slots[at:at + 256]
-                    places = [(s - shard * per_shard) * stride for s in some]
-                    yield pa.RecordBatch.from_arrays([pa.array([shard] * len(some), pa.int32()), pa.array(some, pa.int64()),
-                                                      pa.array([data[p:p + stride] for p in places], pa.binary())], ["shard", "slot", "tokens"])
+                data = np.frombuffer(content.as_buffer(), f"<u{width}").reshape(-1, length + 1)
+                first = max(0, first_slot - shard * per_shard)
+                for at in range(first, len(data), 256):
+                    some = data[at:at + 256, :length].astype("<u4")
+                    yield pa.RecordBatch.from_arrays([pa.array([shard] * len(some), pa.int32()), pa.array(np.arange(len(some)) + shard * per_shard + at),
+                                                      pa.array([one.tobytes() for one in some], pa.binary())], ["shard", "slot", "tokens"])
 
     return files.select("shard", "content").mapInArrow(records, "shard int, slot long, tokens binary")
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 import numpy as np
+import pytest
 from tokenizers import Tokenizer
 
 from careerlake.llm import training_order
@@ -48,3 +49,19 @@ def test_no_documents(spark, tmp_path):
     assert none.count() == 0
     training_order.write_shards(none, os.fspath(tmp_path / "none"))
     assert training_order.read_shards(spark, os.fspath(tmp_path / "none")).count() == 0
+
+
+def test_a_token_takes_two_bytes_unless_the_vocabulary_is_large(spark, tmp_path):
+    ids = {slot: np.arange(8, dtype="<u4") + 1000 * slot for slot in range(70)}
+    rows = spark.createDataFrame([(s, i.tobytes()) for s, i in ids.items()], "slot long, tokens binary")
+    small, large = rows.filter("slot < 25"), rows
+    for name, kept, width in (("small", small, 2), ("large", large, 4)):
+        folder = os.fspath(tmp_path / name)
+        training_order.write_shards(kept, folder, length=8, per_shard=10, width=width)
+        sizes = [os.path.getsize(os.path.join(at, f)) for at, _, files in os.walk(folder) for f in files if f.startswith("part-")]
+        n = kept.count()
+        assert sum(sizes) == n * 9 * width
+        read = training_order.read_shards(spark, folder, length=8, per_shard=10, width=width).collect()
+        assert {r.slot: bytes(r.tokens) for r in read} == {s: ids[s].tobytes() for s in range(n)}
+    with pytest.raises(Exception, match="takes more than 2 bytes"):
+        training_order.write_shards(large, os.fspath(tmp_path / "narrow"), length=8, per_shard=10)
