@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from careerlake.llm.tables import batch_rows, materialise
-from careerlake.llm.tokens import vocabulary, word_encoder
+from careerlake.llm.tokens import token_pieces, vocabulary, word_encoder
 from careerlake.session import load
 
 END_OF_DOCUMENT = 1
@@ -188,10 +188,9 @@ def _cut(batches: Iterator[pa.RecordBatch], words: str, length: int) -> Iterator
             nth[order] = np.arange(len(order)) - np.searchsorted(lengths[order], lengths[order])
             nth += seen[lengths]
             seen += np.bincount(lengths, minlength=length + 1)
-            data = memoryview(ids.astype("<u4", copy=False)).cast("B")
             yield pa.RecordBatch.from_arrays([
                 docs.column("doc_id").take(pa.array(owner)), pa.array(piece), pa.array(piece * length), pa.array(lengths),
-                pa.array([data[4 * a:4 * (a + n)] for a, n in zip(starts.tolist(), lengths.tolist())], pa.binary()),
+                token_pieces(ids, starts + lengths),
                 pa.array(np.full(len(owner), part)), pa.array(nth)], ["doc_id", "piece", "start", "length", "tokens", "part", "nth"])
 
 

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from careerlake.llm.tables import release_memory
-from careerlake.llm.tokens import vocabulary, word_encoder
+from careerlake.llm.tokens import token_pieces, vocabulary, word_encoder
 from careerlake.session import load
 
 SENTENCE_CUT, WORD_CUT = 8, 64
@@ -94,10 +94,9 @@ class _Layout:
         ends = np.union1d(cuts, doc_ends[doc_ends <= done])
         starts = np.concatenate(([0], ends[:-1]))[: len(ends)]
         owner, window = np.searchsorted(doc_ends, starts, "right"), np.searchsorted(cuts, starts, "right")
-        data = memoryview(ids.astype("<u4", copy=False)).cast("B")
         out = pa.RecordBatch.from_arrays([
             doc_ids.take(pa.array(owner)), pa.array(starts - doc_starts[owner] + before[owner]),
-            pa.array([data[4 * a:4 * b] for a, b in zip(starts.tolist(), ends.tolist())], pa.binary()),
+            token_pieces(ids, ends),
             pa.array(totals[owner]), pa.array(window + self.sequence), pa.array(starts - np.concatenate(([0], cuts))[window]),
         ], ["doc_id", "start", "tokens", "doc_tokens", "sequence_id", "offset"])
 

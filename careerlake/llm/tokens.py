@@ -76,6 +76,16 @@ class WordEncoder(dict):
         return flat[places], np.concatenate(([0], ends))[word_ends]
 
 
+def token_pieces(ids: np.ndarray, ends: np.ndarray) -> pa.Array:
+    """Consecutive pieces of ``ids`` that end at ``ends``, as little-endian unsigned 32-bit integers.
+
+    They share one buffer.  ``pa.array`` would also take views of each piece,
+    but it never gives up the memory behind a ``memoryview``.
+    """
+    offsets = pa.array(np.concatenate(([0], ends)) * 4, pa.int32())
+    return pa.Array.from_buffers(pa.binary(), len(ends), [None, offsets.buffers()[1], pa.py_buffer(ids.astype("<u4", copy=False))])
+
+
 @lru_cache(maxsize=1)
 def word_encoder(vocabulary: str) -> WordEncoder:
     """The encoder that all tasks of a worker process share."""

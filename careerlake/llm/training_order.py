@@ -24,8 +24,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from careerlake.llm.tables import batch_rows, materialise
-from careerlake.llm.tokens import vocabulary, word_encoder
+from careerlake.llm.tables import batch_rows, materialise, release_memory
+from careerlake.llm.tokens import token_pieces, vocabulary, word_encoder
 from careerlake.session import checkpoint_dir, load
 
 LENGTH = 4096
@@ -39,7 +39,9 @@ END_OF_DOCUMENT, PADDING = 2, 0
 KEY = 20_240_229
 ROUNDS = 6
 #: Documents that are encoded at a time.
-BLOCK = 500
+BLOCK = 1_000
+#: Sequences that are written or read at a time; 4 MB at 4096 tokens.
+RECORDS = 256
 
 _SEQUENCES = "part int, place long, tokens binary, n_tokens long, doc_ids array<long>"
 
@@ -74,10 +76,9 @@ def _windows(ids: np.ndarray, doc_ends: np.ndarray, doc_ids: pa.Array, length: i
     members = np.arange(list_ends[-1]) + np.repeat(first - list_ends[:-1], sizes)
     padded = np.full(len(starts) * length, PADDING, "<u4")
     padded[:len(ids)] = ids
-    data = memoryview(padded).cast("B")
     return pa.RecordBatch.from_arrays([
         pa.array([TaskContext.get().partitionId()] * len(starts), pa.int32()), pa.array(np.arange(len(starts)) + place),
-        pa.array([data[4 * a:4 * (a + length)] for a in starts.tolist()], pa.binary()), pa.array(n_tokens),
+        token_pieces(padded, starts + length), pa.array(n_tokens),
         pa.ListArray.from_arrays(pa.array(list_ends, pa.int32()), doc_ids.take(pa.array(members))),
     ], ["part", "place", "tokens", "n_tokens", "doc_ids"])
 
@@ -99,6 +100,7 @@ def _stream(batches: Iterator[pa.RecordBatch], words: str, length: int) -> Itera
                 gone = int(np.searchsorted(doc_ends, full, "right"))
                 ids, doc_ends, doc_ids = ids[full:].copy(), doc_ends[gone:] - full, doc_ids[gone:]
                 yield out
+        release_memory()
     if len(ids):
         yield _windows(ids, doc_ends, doc_ids, length, place)
 
@@ -159,10 +161,12 @@ def write_shards(sequences: DataFrame, folder: str, length: int = LENGTH, per_sh
 
     shards = max(1, -(-sequences.count() // per_shard))
     # Compressed, because the shuffle lies on disk beside the sequences and the files.
-    sequences.select(F.expr(f"int(slot div {per_shard})").alias("shard"), "slot", packed("tokens").alias("tokens")) \
+    records = sequences.select(F.expr(f"int(slot div {per_shard})").alias("shard"), "slot", packed("tokens").alias("tokens")) \
         .repartitionById(shards, F.col("shard")).select("shard", "slot", record("tokens").alias("record")) \
         .sortWithinPartitions("shard", "slot") \
-        .select(F.col("record").cast("string"), "shard").write.partitionBy("shard").text(folder, lineSep="\0")
+        .select(F.col("record").cast("string"), "shard")
+    with batch_rows(sequences.sparkSession, RECORDS):
+        records.write.partitionBy("shard").text(folder, lineSep="\0")
 
 
 def read_shards(spark: SparkSession, folder: str, first_slot: int = 0, length: int = LENGTH, per_shard: int = PER_SHARD, width: int = WIDTH) -> DataFrame:
@@ -180,8 +184,8 @@ def read_shards(spark: SparkSession, folder: str, first_slot: int = 0, length: i
             for shard, content in zip(batch.column("shard").to_pylist(), batch.column("content")):
                 data = np.frombuffer(content.as_buffer(), f"<u{width}").reshape(-1, length + 1)
                 first = max(0, first_slot - shard * per_shard)
-                for at in range(first, len(data), 256):
-                    some = data[at:at + 256, :length].astype("<u4")
+                for at in range(first, len(data), RECORDS):
+                    some = data[at:at + RECORDS, :length].astype("<u4")
                     yield pa.RecordBatch.from_arrays([pa.array([shard] * len(some), pa.int32()), pa.array(np.arange(len(some)) + shard * per_shard + at),
                                                       pa.array([one.tobytes() for one in some], pa.binary())], ["shard", "slot", "tokens"])
 
